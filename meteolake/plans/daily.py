@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteolake.operators import daily as D
 from meteolake.operators import feed as FD
 from meteolake.operators import hourly as H
-from meteolake.plans.common import END, START, complete_readings
+from meteolake.plans.common import FEED_CTE, LINES_CTE, TRIMMED_CTE, END, START, complete_readings
 from meteolake.sources import tables
 
 
@@ -45,3 +45,21 @@ def sensor_vs_station_daily(spark: SparkSession, folder: str) -> DataFrame:
         "pres",
         (F.col("pmean") - F.col("pres")).alias("p_gap"),
     )
+
+
+# Reference SQL (DuckDB) stating what each daily job returns.
+DAILY_SUMMARY_SQL = "WITH " + TRIMMED_CTE + "\nSELECT * FROM daily"
+
+SENSOR_LAG_FEATURES_SQL = "WITH " + TRIMMED_CTE + "\nSELECT * FROM lags"
+
+STATION_DAILY_COVERAGE_SQL = "WITH " + LINES_CTE + """,
+h AS (SELECT station_id, date_trunc('hour', datetime) AS h, count(*) AS n FROM complete_window GROUP BY 1, 2)
+SELECT station_id, CAST(h AS DATE) AS date, CAST(sum(n) AS BIGINT) AS n_readings,
+       CAST(count(*) AS INTEGER) AS hours_with_readings,
+       CAST(count(*) FILTER (WHERE n >= 3) AS INTEGER) AS hours_eligible
+FROM h GROUP BY 1, 2"""
+
+SENSOR_VS_STATION_DAILY_SQL = "WITH " + TRIMMED_CTE + "," + FEED_CTE + """
+SELECT d.station_id, d.date, d.tmean, f.tavg, d.tmean - f.tavg AS t_diff,
+       d.pmean, f.pres, d.pmean - f.pres AS p_gap
+FROM daily d JOIN feed_days f ON f.station_id = d.station_id AND f.date = d.date"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meteolake.functions import parsing as P
 from meteolake.operators import feed as FD
 from meteolake.operators import rain as RN
+from meteolake.plans.common import FEED_CTE, RAIN_CTE
 from meteolake.sources import tables
 
 
@@ -41,3 +42,27 @@ def rain_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
         feed_target.alias("feed_target"),
         (F.col("target") == feed_target).alias("agree"),
     )
+
+
+# Reference SQL (DuckDB) stating what each rain job returns.
+RAIN_LABELS_SQL = "WITH " + RAIN_CTE + "\nSELECT report_id, station_id, date, rain, target FROM labels"
+
+LATEST_RAIN_LABELS_SQL = "WITH " + RAIN_CTE + "\nSELECT * FROM latest"
+
+RAIN_REPORT_VALIDATION_SQL = "WITH " + RAIN_CTE + r""",
+d AS (SELECT station_id, date, count(*) AS n FROM reports WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT r.station_id, count(*) AS n_reports,
+       count(*) FILTER (WHERE r.date IS NULL) AS bad_day,
+       count(*) FILTER (WHERE r.date IS NOT NULL
+                        AND NOT regexp_full_match(trim(r.rain_text, ' '), '[+-]?[0-9]+(\.[0-9]+)?')) AS bad_rain,
+       coalesce(max(x.revised), 0) AS revised_days
+FROM reports r
+LEFT JOIN (SELECT station_id, count(*) FILTER (WHERE n > 1) AS revised FROM d GROUP BY 1) x
+  ON x.station_id = r.station_id
+GROUP BY r.station_id"""
+
+RAIN_SOURCE_AGREEMENT_SQL = "WITH " + RAIN_CTE + "," + FEED_CTE + """
+SELECT l.station_id, l.date, l.rain, f.prcp, l.target AS report_target,
+       CASE WHEN f.prcp > 0 THEN 1 ELSE 0 END AS feed_target,
+       l.target = CASE WHEN f.prcp > 0 THEN 1 ELSE 0 END AS agree
+FROM latest l JOIN feed_days f ON f.station_id = l.station_id AND f.date = l.date"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meteolake.operators import features as FT
 from meteolake.operators import models as M
 from meteolake.operators import rain as RN
+from meteolake.plans.common import RAIN_CTE, TRIMMED_CTE
 from meteolake.plans.daily import sensor_lag_features
 from meteolake.session import checkpoint_dir
 from meteolake.sources import tables
@@ -122,3 +123,41 @@ def per_station_logit_coefficients(spark: SparkSession, folder: str) -> DataFram
     """A separate standardised sensor logit per station, fitted in parallel."""
     train = _train(split_rows(spark, folder))
     return M.per_group_logit(train, "station_id", FT.SENSOR_LOGIT_FEATURES, FT.SENSOR_LOGIT_FEATURES)
+
+
+# Reference SQL (DuckDB) stating what the sensor model tables hold.
+_SENSOR_ROWS_CTE = "WITH " + TRIMMED_CTE + "," + RAIN_CTE + """,
+model AS (
+  SELECT g.station_id, g.date, l.report_id, l.target, g.tmean_l1, g.hmean_l1, g.pmean_l1, g.pvar_l1, g.p_diff
+  FROM labels l JOIN lags g ON g.station_id = l.station_id AND g.date = l.date
+  WHERE g.tmean_l1 IS NOT NULL AND g.hmean_l1 IS NOT NULL AND g.pmean_l1 IS NOT NULL
+    AND g.pvar_l1 IS NOT NULL AND g.p_diff IS NOT NULL
+),
+split AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY station_id ORDER BY date, target, report_id) AS INTEGER) AS seq,
+         count(*) OVER (PARTITION BY station_id) AS n
+  FROM model
+),
+rows AS (
+  SELECT *, CASE WHEN seq <= floor(0.9 * n) THEN 'train' ELSE 'test' END AS split FROM split
+)"""
+
+SENSOR_MODEL_TABLE_SQL = _SENSOR_ROWS_CTE + "\nSELECT * FROM model"
+
+SENSOR_TEMPORAL_SPLIT_SQL = _SENSOR_ROWS_CTE + "\nSELECT station_id, date, report_id, seq, split FROM rows"
+
+RAIN_LABEL_BALANCE_SQL = _SENSOR_ROWS_CTE + """
+SELECT station_id, split, count(*) AS n_rows, count(*) FILTER (WHERE target = 1) AS n_rainy,
+       count(*) FILTER (WHERE target = 1) / count(*) AS rainy_share
+FROM rows GROUP BY 1, 2"""
+
+SENSOR_STANDARDIZED_FEATURES_SQL = _SENSOR_ROWS_CTE + """,
+st AS (
+  SELECT avg(tmean_l1) AS mt, CASE WHEN stddev_pop(tmean_l1) = 0 THEN 1 ELSE stddev_pop(tmean_l1) END AS s_t,
+         avg(hmean_l1) AS mh, CASE WHEN stddev_pop(hmean_l1) = 0 THEN 1 ELSE stddev_pop(hmean_l1) END AS s_h,
+         avg(pmean_l1) AS mp, CASE WHEN stddev_pop(pmean_l1) = 0 THEN 1 ELSE stddev_pop(pmean_l1) END AS s_p
+  FROM rows WHERE split = 'train'
+)
+SELECT report_id, station_id, date, split, (tmean_l1 - mt) / s_t AS z_tmean_l1,
+       (hmean_l1 - mh) / s_h AS z_hmean_l1, (pmean_l1 - mp) / s_p AS z_pmean_l1
+FROM rows, st"""

@@ -9,7 +9,7 @@ from meteolake.operators import features as FT
 from meteolake.operators import feed as FD
 from meteolake.operators import models as M
 from meteolake.operators import series as S
-from meteolake.plans.common import FEED_END, START
+from meteolake.plans.common import FEED_CTE, FEED_END, START
 from meteolake.session import checkpoint_dir
 from meteolake.sources import tables
 
@@ -117,3 +117,46 @@ def station_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
 def station_series_long(spark: SparkSession, folder: str) -> DataFrame:
     """Long series of the feed's daily mean temperature and pressure."""
     return S.series_long(station_feed_daily(spark, folder), ["row_id", "station_id"], ["tmean", "pmean"])
+
+
+# Reference SQL (DuckDB) stating what the station-feed tables hold.
+STATION_FEED_DAILY_SQL = "WITH " + FEED_CTE + "\nSELECT * FROM feed"
+
+STATION_LAG_FEATURES_SQL = "WITH " + FEED_CTE + "\nSELECT * FROM feed_lags"
+
+STATION_MODEL_TABLE_SQL = "WITH " + FEED_CTE + "\nSELECT * FROM feed_model"
+
+_STATION_ROWS_CTE = "WITH " + FEED_CTE + """,
+split AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY station_id ORDER BY day, target, row_id) AS INTEGER) AS seq,
+         count(*) OVER (PARTITION BY station_id) AS n
+  FROM feed_model
+),
+rows AS (SELECT *, CASE WHEN seq <= floor(0.9 * n) THEN 'train' ELSE 'test' END AS split FROM split)"""
+
+STATION_TEMPORAL_SPLIT_SQL = _STATION_ROWS_CTE + "\nSELECT row_id, station_id, day, seq, split FROM rows"
+
+STATION_STANDARDIZED_FEATURES_SQL = _STATION_ROWS_CTE + """,
+st AS (
+  SELECT avg(pmean_l1) AS m, CASE WHEN stddev_pop(pmean_l1) = 0 THEN 1 ELSE stddev_pop(pmean_l1) END AS s
+  FROM rows WHERE split = 'train'
+)
+SELECT row_id, station_id, day, split, (pmean_l1 - m) / s AS z_pmean_l1 FROM rows, st"""
+
+STATION_SERIES_LONG_SQL = "WITH " + FEED_CTE + """
+SELECT row_id, station_id, datetime, 'tmean' AS metric, tmean AS value FROM feed
+UNION ALL SELECT row_id, station_id, datetime, 'pmean', pmean FROM feed"""
+
+STATION_FEED_VALIDATION_SQL = """
+WITH d AS (
+  SELECT station_id, CAST(date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n,
+         count(*) FILTER (WHERE tavg IS NULL OR isnan(tavg)) AS nt,
+         count(*) FILTER (WHERE pres IS NULL OR isnan(pres)) AS np,
+         count(*) FILTER (WHERE prcp IS NULL) AS nr
+  FROM station_days GROUP BY 1, 2
+)
+SELECT station_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_days,
+       count(*) FILTER (WHERE n > 1) AS repeated_days,
+       CAST(date_diff('day', min(day), max(day)) + 1 - count(*) AS BIGINT) AS missing_days,
+       CAST(sum(nt) AS BIGINT) AS null_tavg, CAST(sum(np) AS BIGINT) AS null_pres, CAST(sum(nr) AS BIGINT) AS null_prcp
+FROM d GROUP BY 1"""
