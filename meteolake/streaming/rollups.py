@@ -74,15 +74,19 @@ def _trimmed(acc) -> tuple | None:
 
 
 def _prepare(lines: DataFrame, start, unit_ms: int) -> DataFrame:
-    """Complete coerce readings from ``start`` with their key bucket and deadline."""
-    readings = R.since(R.complete(R.coerce_readings(R.classify_lines(lines))), start)
+    """Complete coerce readings from ``start`` with their key bucket and deadline.
+
+    The watermark is set on the landed lines themselves, before any filter, so
+    it follows the arrival of every line, not only of on-time readings.
+    """
+    landed = lines.withWatermark("received_at", "0 seconds")
+    readings = R.since(R.complete(R.coerce_readings(R.classify_lines(landed))), start)
     ms = F.unix_millis("datetime")
     bucket = F.floor(ms / unit_ms).cast("long")
     staged = readings.select(
         "station_id", "line_id", "datetime", "received_at", *R.MEASURES, bucket.alias("_bucket")
     ).withColumn("_deadline_ms", (F.col("_bucket") + 1) * unit_ms + LATENESS_MS)
-    on_time = staged.where(F.unix_millis("received_at") <= F.col("_deadline_ms"))
-    return on_time.withWatermark("received_at", "0 seconds")
+    return staged.where(F.unix_millis("received_at") <= F.col("_deadline_ms"))
 
 
 def _hour_step(key, pdfs, state):
