@@ -58,7 +58,7 @@ def _merge(spark: SparkSession, table: str, schema: StructType, fresh: DataFrame
         merged = kept.unionByName(fresh)
     checkpoint_dir(spark)
     merged = merged.select(*schema.fieldNames()).checkpoint(eager=True)
-    sinks.overwrite_partitions(merged, table, partition_by)
+    sinks.overwrite_partitions(merged, table, partition_by, (*partition_by, *keys))
 
 
 def _new_lines(spark: SparkSession, store: str, batch_files: DataFrame, lines: DataFrame):
@@ -115,7 +115,7 @@ def upsert_hourly(spark: SparkSession, store: str, batch_files: DataFrame, lines
     )
     fresh = H.trimmed_from_stats(H.hour_stats(scope))
     _merge(spark, os.path.join(store, "table"), HOURLY_TABLE_SCHEMA, fresh, touched.select("station_id", "datetime", "date"),
-           ("station_id", "datetime"), ("station_id", "date"))
+           ("station_id", "datetime"), ("date",))
     _record(spark, store, new_files)
     return True
 
@@ -132,7 +132,7 @@ def upsert_daily(spark: SparkSession, store: str, batch_files: DataFrame, lines:
     )
     fresh = D.daily_summary(H.hourly_trimmed_mean(scope))
     _merge(spark, os.path.join(store, "table"), DAILY_TABLE_SCHEMA, fresh, touched,
-           ("station_id", "date"), ("station_id",))
+           ("station_id", "date"), ("date",))
     _record(spark, store, new_files)
     return True
 
@@ -166,7 +166,7 @@ def upsert_rain_labels(spark: SparkSession, store: str, reports: DataFrame) -> N
     if stored is not None:
         candidates = candidates.unionByName(stored.join(touched, ["station_id", "date"], "left_semi"))
     fresh = RN.latest_reports(candidates)
-    _merge(spark, table, LABEL_TABLE_SCHEMA, fresh, touched, ("station_id", "date"), ("station_id",))
+    _merge(spark, table, LABEL_TABLE_SCHEMA, fresh, touched, ("station_id", "date"), ("date",))
 
 
 def read_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame:

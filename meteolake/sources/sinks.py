@@ -41,8 +41,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
         raise
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for."""
+def overwrite_partitions(df: DataFrame, path: str, partition_by, order_by=()) -> None:
+    """Replace only the partitions of ``path`` that ``df`` holds rows for.
+
+    Rows are range-partitioned and sorted on ``order_by`` as in :func:`write_table`.
+    """
+    if order_by:
+        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
