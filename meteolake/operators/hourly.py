@@ -3,10 +3,11 @@
 The trimmed hourly mean drops the hottest and the coldest reading of each
 station hour (ties go to the smallest ``line_id``; when every temperature is
 equal one reading goes) and averages what is left. It is computed in a single
-hash aggregation: per hour the count, the sums and the two extreme readings as
-``max``/``min`` over ``struct(temp, line_id, ...)``. Spark combines these
-partially on the map side, so a station holding a large share of all rows
-still shuffles only one small record per hour and task.
+aggregation: per hour the count, the sums and the two extreme readings as
+``max``/``min`` over ``struct(temp, line_id, ...)``. Struct buffers make Spark
+plan it as a sort aggregation, which still combines partially on the map side,
+so a station holding a large share of all rows shuffles only one small record
+per hour and task, and the tie rule stays exact for any temperature value.
 """
 
 from __future__ import annotations

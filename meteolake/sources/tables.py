@@ -30,9 +30,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_narrow_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan that yields fewer tasks than the session has cores.
+
+    A landing table written as one large Parquet row group is read by a single
+    task, which would then parse every line alone. Only such a narrow scan is
+    repartitioned on ``key`` (a deterministic hash, safe under task retries); a
+    table of many files or row groups is returned untouched, so large inputs
+    are never reshuffled before their first aggregation.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw logger lines: line_id, station_id, file_id, line_no, received_at, line."""
-    return read_table(spark, folder, LOG_LINES)
+    return spread_narrow_scan(read_table(spark, folder, LOG_LINES), "line_id")
 
 
 def log_files(spark: SparkSession, folder: str) -> DataFrame:
