@@ -68,8 +68,9 @@ def duplicate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     fingerprint are candidate copies; the earliest upload (then smaller id) is
     the original. Every candidate is then confirmed exactly by joining its
     lines to the original's on ``line_no`` and comparing the text, so a hash
-    collision can never report a false copy. Only per-file rows and
-    one-to-one line matches are shuffled, never pairs of files' lines.
+    collision can never report a false copy. Only per-file rows and the lines
+    of candidate copies and their originals reach the line-by-line shuffle,
+    never pairs of files' lines.
     """
     known = lines.join(files.select("file_id"), "file_id", "left_semi").select(
         "file_id", "line_no", "line"
@@ -88,7 +89,8 @@ def duplicate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("file_id") != F.col("_orig")
     )
     copy_lines = known.join(candidates.select("file_id", "_orig"), "file_id", "inner")
-    orig_lines = known.select(
+    originals = candidates.select(F.col("_orig").alias("file_id")).distinct()
+    orig_lines = known.join(originals, "file_id", "left_semi").select(
         F.col("file_id").alias("_orig"), "line_no", F.col("line").alias("_orig_line")
     )
     matched = (
