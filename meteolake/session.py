@@ -21,15 +21,22 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+class NoCheckpointDirError(RuntimeError):
+    """Raised when a cluster session names no shared checkpoint folder."""
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    When the session names none (a local test session), a fresh private folder
-    is created and registered so that ``DataFrame.checkpoint`` works.
+    Only a local-mode session (tests, a laptop) that names none gets a fresh
+    private folder; on a cluster a machine-local folder would be lost with its
+    executor, so a missing ``spark.checkpoint.dir`` is an error there.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_KEY, None)
     if not found:
+        if not sc.master.startswith("local"):
+            raise NoCheckpointDirError(f"set {CHECKPOINT_KEY} to a shared folder (HDFS, S3, ...)")
         found = tempfile.mkdtemp(prefix="meteolake-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(found)

@@ -39,10 +39,13 @@ def spread_narrow_scan(df: DataFrame, key: str) -> DataFrame:
     table of many files or row groups is returned untouched, so large inputs
     are never reshuffled before their first aggregation.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(cores, key) if narrow else df
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
