@@ -89,32 +89,73 @@ def _prepare(lines: DataFrame, start, unit_ms: int) -> DataFrame:
     return staged.where(F.unix_millis("received_at") <= F.col("_deadline_ms"))
 
 
-def _hour_step(key, pdfs, state):
-    station_id, bucket = key
-    if state.hasTimedOut:
-        acc = list(state.get)
-        state.remove()
-        means = _trimmed(acc)
-        if means is not None:
-            yield pd.DataFrame({"station_id": [station_id], "hour_ms": [bucket * HOUR_MS],
-                                "temp": [means[0]], "humid": [means[1]], "pressure": [means[2]]})
-        return
-    acc = list(state.get) if state.exists else None
+EMITTED = -1
+
+
+def _empty_day() -> list:
+    return [[0 if i in (0, 5, 9) else 0.0 for _ in range(24)] for i in range(len(_ACC))]
+
+
+def _fold_hours(arrays: list, pdfs, skip_emitted: bool) -> bool:
+    """Fold each batch's readings into the day's 24 hourly accumulators."""
+    touched = False
     for pdf in pdfs:
-        if len(pdf):
-            acc = _fold(acc, pdf)
-    if acc is not None:
-        state.update(tuple(acc))
-        state.setTimeoutTimestamp(int((bucket + 1) * HOUR_MS + LATENESS_MS + 1))
+        if not len(pdf):
+            continue
+        touched = True
+        for h, part in pdf.groupby("hour_of_day"):
+            h = int(h)
+            if skip_emitted and arrays[0][h] == EMITTED:
+                continue
+            acc = [a[h] for a in arrays] if arrays[0][h] > 0 else None
+            for a, v in zip(arrays, _fold(acc, part)):
+                a[h] = v
+    return touched
+
+
+def _hours_step(key, pdfs, state):
+    # State per (station, day): 24 hourly accumulators. Each hour is emitted
+    # once the watermark passes its own deadline, in a data call or a timeout
+    # call alike, and is then marked emitted; the state goes when the day's
+    # last hour is past its deadline.
+    station_id, day = key
+    arrays = [list(a) for a in state.get] if state.exists else _empty_day()
+    _fold_hours(arrays, pdfs, skip_emitted=True)
+    wm = state.getCurrentWatermarkMs()
+    start = day * DAY_MS
+    rows = []
+    for h in range(24):
+        deadline = start + (h + 1) * HOUR_MS + LATENESS_MS
+        if arrays[0][h] > 0 and deadline + 1 < wm:
+            means = _trimmed([a[h] for a in arrays])
+            if means is not None:
+                rows.append((station_id, start + h * HOUR_MS, *means))
+            arrays[0][h] = EMITTED
+    pending = [start + (h + 1) * HOUR_MS + LATENESS_MS for h in range(24) if arrays[0][h] > 0]
+    day_deadline = start + DAY_MS + LATENESS_MS
+    if not pending and day_deadline + 1 < wm:
+        state.remove()
+    else:
+        state.update(tuple(arrays))
+        state.setTimeoutTimestamp(int(min(pending) if pending else day_deadline) + 1)
+    if rows:
+        yield pd.DataFrame(rows, columns=["station_id", "hour_ms", "temp", "humid", "pressure"])
 
 
 def hourly_stream(lines: DataFrame, start) -> DataFrame:
-    """Trimmed hourly means, each station hour emitted once when it is closed."""
+    """Trimmed hourly means, each station hour emitted once when it is closed.
+
+    State is kept per station and day (24 hourly accumulators) rather than per
+    hour, so each micro-batch makes one Python state call per station day.
+    """
     staged = _prepare(lines, start, HOUR_MS).select(
-        "station_id", F.col("_bucket").alias("bucket"), "line_id", "received_at", *R.MEASURES
+        "station_id",
+        F.floor(F.col("_bucket") / 24).cast("long").alias("day"),
+        F.hour("datetime").alias("hour_of_day"),
+        "line_id", "received_at", *R.MEASURES,
     )
-    out = staged.groupBy("station_id", "bucket").applyInPandasWithState(
-        _hour_step, HOUR_OUT, HOUR_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    out = staged.groupBy("station_id", "day").applyInPandasWithState(
+        _hours_step, HOUR_OUT, DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     ts = F.timestamp_millis("hour_ms")
     return out.select(
@@ -143,21 +184,8 @@ def _day_step(key, pdfs, state):
                 "pmax": [h[:, 2].max()], "pmin": [h[:, 2].min()], "pvar": [h[:, 2].max() - h[:, 2].min()],
             })
         return
-    if state.exists:
-        arrays = [list(a) for a in state.get]
-    else:
-        arrays = [[0 if i in (0, 5, 9) else 0.0 for _ in range(24)] for i in range(len(_ACC))]
-    touched = False
-    for pdf in pdfs:
-        if not len(pdf):
-            continue
-        touched = True
-        for h, part in pdf.groupby("hour_of_day"):
-            h = int(h)
-            acc = [a[h] for a in arrays] if arrays[0][h] > 0 else None
-            acc = _fold(acc, part)
-            for a, v in zip(arrays, acc):
-                a[h] = v
+    arrays = [list(a) for a in state.get] if state.exists else _empty_day()
+    touched = _fold_hours(arrays, pdfs, skip_emitted=False)
     if touched or state.exists:
         state.update(tuple(arrays))
         state.setTimeoutTimestamp(int((day + 1) * DAY_MS + LATENESS_MS + 1))
