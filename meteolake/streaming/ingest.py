@@ -21,8 +21,17 @@ from meteolake.session import use_utc
 BATCH_COLUMN = "batch_id"
 
 
-def log_line_stream(spark: SparkSession, source: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Landed log lines as a stream from the Parquet files under ``source`` (a path or glob)."""
+# Files read per micro-batch: enough to keep a cluster busy on a backlog, while
+# each batch stays bounded.
+FILES_PER_TRIGGER = 1000
+
+
+def log_line_stream(spark: SparkSession, source: str, schema, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Landed log lines as a stream from the Parquet files under ``source`` (a path or glob).
+
+    Files are taken in arrival order, ``files_per_trigger`` at a time; results
+    do not depend on where the batch boundaries fall.
+    """
     use_utc(spark)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
