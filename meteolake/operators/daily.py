@@ -56,3 +56,23 @@ def daily_coverage(readings: DataFrame, keys=("station_id",), min_readings: int
         F.count(F.lit(1)).cast("int").alias("hours_with_readings"),
         F.count(F.when(F.col("_n") >= min_readings, 1)).cast("int").alias("hours_eligible"),
     )
+
+
+def drift_trend(comparison: DataFrame, keys=("station_id",)) -> DataFrame:
+    """Per key: mean sensor-minus-feed gaps and their least-squares trend per week.
+
+    ``comparison`` has ``date``, ``t_diff`` and ``p_gap`` per key and day. A
+    logger drifting out of calibration shows a growing gap, i.e. a slope away
+    from zero; a constant offset shows only in the mean. Each slope uses the
+    days where its gap is present and is null with fewer than two such days.
+    """
+    day = F.unix_date("date").cast("double")
+    return comparison.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.avg("t_diff").alias("mean_t_diff"),
+        (F.regr_slope("t_diff", day) * 7).alias("t_drift_per_week"),
+        F.avg("p_gap").alias("mean_p_gap"),
+        (F.regr_slope("p_gap", day) * 7).alias("p_drift_per_week"),
+    )

@@ -47,6 +47,11 @@ def sensor_vs_station_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def station_drift_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: mean sensor-minus-feed gaps and how fast they grow, for calibration review."""
+    return D.drift_trend(sensor_vs_station_daily(spark, folder))
+
+
 # Reference SQL (DuckDB) stating what each daily job returns.
 DAILY_SUMMARY_SQL = "WITH " + TRIMMED_CTE + "\nSELECT * FROM daily"
 
@@ -63,3 +68,15 @@ SENSOR_VS_STATION_DAILY_SQL = "WITH " + TRIMMED_CTE + "," + FEED_CTE + """
 SELECT d.station_id, d.date, d.tmean, f.tavg, d.tmean - f.tavg AS t_diff,
        d.pmean, f.pres, d.pmean - f.pres AS p_gap
 FROM daily d JOIN feed_days f ON f.station_id = d.station_id AND f.date = d.date"""
+
+STATION_DRIFT_TREND_SQL = "WITH " + TRIMMED_CTE + "," + FEED_CTE + """,
+cmp AS (
+  SELECT d.station_id, d.date, d.tmean - f.tavg AS t_diff, d.pmean - f.pres AS p_gap
+  FROM daily d JOIN feed_days f ON f.station_id = d.station_id AND f.date = d.date
+)
+SELECT station_id, count(*) AS n_days, min(date) AS first_date, max(date) AS last_date,
+       avg(t_diff) AS mean_t_diff,
+       regr_slope(t_diff, CAST(date - DATE '1970-01-01' AS DOUBLE)) * 7 AS t_drift_per_week,
+       avg(p_gap) AS mean_p_gap,
+       regr_slope(p_gap, CAST(date - DATE '1970-01-01' AS DOUBLE)) * 7 AS p_drift_per_week
+FROM cmp GROUP BY station_id"""

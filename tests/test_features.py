@@ -65,3 +65,21 @@ def test_standardize_uses_training_rows_only(spark):
     assert a[0] == pytest.approx((0 - mean) / sd) and a[0] == b[0] and a[3] == b[3]
     const = spark.createDataFrame([(1, i, 5.0, "train") for i in range(3)], "station_id long, k long, x double, split string")
     assert {r["z_x"] for r in FT.standardize(const, ["x"]).collect()} == {0.0}
+
+
+def test_drift_trend_slope_per_week(spark):
+    import datetime as dt
+
+    from meteolake.operators.daily import drift_trend
+
+    d0 = dt.date(2025, 6, 1)
+    # made-up gaps: station 1 drifts by 0.1 °C a day with a missing pressure gap; station 2 has one day
+    rows = [(1, d0 + dt.timedelta(days=i), 0.5 + 0.1 * i, None if i == 2 else -1.0) for i in range(5)]
+    rows.append((2, d0, 0.3, 0.2))
+    df = spark.createDataFrame(rows, "station_id bigint, date date, t_diff double, p_gap double")
+    got = {r.station_id: r for r in drift_trend(df).collect()}
+    assert got[1].n_days == 5 and got[1].first_date == d0 and got[1].last_date == d0 + dt.timedelta(days=4)
+    assert abs(got[1].t_drift_per_week - 0.7) < 1e-9
+    assert abs(got[1].mean_t_diff - 0.7) < 1e-9
+    assert abs(got[1].p_drift_per_week) < 1e-12 and got[1].mean_p_gap == -1.0
+    assert got[2].t_drift_per_week is None and got[2].p_drift_per_week is None
