@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from meteolake.session import checkpoint_dir
+
 # The header line of an exported station log.
 LOG_HEADER = "Date,Time,Temperature,Humidity,Pressure"
 CRLF = "\r\n"
@@ -56,6 +58,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by, order_by=()) ->
     )
 
 
+def _log_rows(records: DataFrame, headed: DataFrame, keys) -> DataFrame:
+    """Header rows for the keys in ``headed``, then every record, in log order."""
+    header = headed.select(
+        *keys,
+        F.lit(0).alias("_part"),
+        F.lit(None).cast("timestamp").alias("datetime"),
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.lit(LOG_HEADER).alias("value"),
+    )
+    body = records.select(*keys, F.lit(1).alias("_part"), "datetime", "line_id", F.col("record").alias("value"))
+    order = [*keys, "_part", "datetime", "line_id"]
+    return header.unionByName(body).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def write_station_logs(records: DataFrame, path: str, keys=("station_id",)) -> None:
     """Write logger-format text logs: per station one header line, then its records, CRLF endings.
 
@@ -65,14 +81,43 @@ def write_station_logs(records: DataFrame, path: str, keys=("station_id",)) -> N
     ordered part files of one folder and only its first part starts with the
     header. Reading a station folder's files in name order gives its log.
     """
-    header = records.select(*keys).distinct().select(
-        *keys,
-        F.lit(0).alias("_part"),
-        F.lit(None).cast("timestamp").alias("datetime"),
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.lit(LOG_HEADER).alias("value"),
-    )
-    body = records.select(*keys, F.lit(1).alias("_part"), "datetime", "line_id", F.col("record").alias("value"))
-    order = [*keys, "_part", "datetime", "line_id"]
-    rows = header.unionByName(body).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = _log_rows(records, records.select(*keys).distinct(), keys)
     rows.select(*keys, "value").write.mode("overwrite").partitionBy(*keys).option("lineSep", CRLF).text(path)
+
+
+SEEN_FOLDER = "_stations"
+
+
+def append_station_logs(records: DataFrame, path: str, batch: str, keys=("station_id",)) -> None:
+    """Append one batch of records to per-station logs, with a header only where a log is new.
+
+    Each batch lands in ``<station>/batch=<batch>/`` beside the earlier ones, so
+    reading a station's files in path order gives its whole log when batch
+    labels sort in arrival order (such as ``20250601T1200``). The stations
+    holding a log, with the batch that started each, are kept in a small table
+    under ``_stations`` (hidden from the text folders). The batch's folders are
+    replaced, not added to, so rerunning a batch after a failure rewrites the
+    same rows, header decision included.
+    """
+    spark = records.sparkSession
+    seen_path = f"{path.rstrip('/')}/{SEEN_FOLDER}"
+    present = records.select(*keys).distinct()
+    seen = read_table(spark, seen_path)
+    if seen is None:
+        headed = present
+    else:
+        first = seen.groupBy(*keys).agg(F.min("first_batch").alias("_first"))
+        headed = present.join(first, list(keys), "left").where(
+            F.col("_first").isNull() | (F.col("_first") == batch)
+        ).select(*keys)
+    checkpoint_dir(spark)
+    headed = headed.checkpoint(eager=True)
+    rows = _log_rows(records, headed, keys).withColumn("batch", F.lit(batch))
+    (
+        rows.select(*keys, "batch", "value").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*keys, "batch")
+        .option("lineSep", CRLF)
+        .text(path)
+    )
+    headed.withColumn("first_batch", F.lit(batch)).write.mode("append").parquet(seen_path)
