@@ -53,3 +53,19 @@ def test_hourly_stream_emits_closed_on_time_hours_once(spark, odd, scratch):
     emitted = got.join(want.select("station_id", "datetime"), ["station_id", "datetime"], "left_semi")
     assert close_rows(canon(emitted.select(*H.HOURLY_COLUMNS).collect()), canon(want.select(*H.HOURLY_COLUMNS).collect()))
     assert got.join(batch, ["station_id", "datetime"], "left_anti").count() == 0
+
+
+def test_hourly_stream_does_not_depend_on_batch_size(spark, odd, scratch):
+    lines = tables.log_lines(spark, odd)
+    landing = os.path.join(scratch, "landing")
+    for _ in land_in_chunks(spark, lines, landing, 3):
+        pass
+    results = []
+    for per_trigger in (1, 1000):
+        out, ck = (os.path.join(scratch, f"{n}-{per_trigger}") for n in ("out", "ck"))
+        stream = SI.log_line_stream(spark, os.path.join(landing, "*"), lines.schema, files_per_trigger=per_trigger)
+        SR.run_to_parquet(SR.hourly_stream(stream, START), out, ck)
+        got = spark.read.parquet(out)
+        assert got.count() == got.select("station_id", "datetime").distinct().count()
+        results.append(canon(got.select(*H.HOURLY_COLUMNS).collect()))
+    assert close_rows(results[0], results[1])
