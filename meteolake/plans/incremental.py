@@ -61,17 +61,53 @@ def _merge(spark: SparkSession, table: str, schema: StructType, fresh: DataFrame
     sinks.overwrite_partitions(merged, table, partition_by, (*partition_by, *keys))
 
 
+READINGS_FOLDER = "readings"
+
+
+def _batch_label(new_files: DataFrame) -> str:
+    """A label fixed by the batch's set of files, so a rerun of the batch reuses it."""
+    row = new_files.agg(
+        F.count(F.lit(1)).alias("n"), F.min("file_id").alias("lo"),
+        F.sum(F.xxhash64("file_id").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{row['lo']}-{row['n']}-{abs(int(row['h'])) % (1 << 63):x}"
+
+
 def _new_lines(spark: SparkSession, store: str, batch_files: DataFrame, lines: DataFrame):
+    """Parse only the batch's unprocessed files and add their readings to the store.
+
+    Returns the new files, their readings, and every stored reading on the UTC
+    dates those readings touch: the store is partitioned by (date, batch), so
+    the recompute reads just those dates, never the whole history. A batch's
+    readings replace its own (date, batch) folders, so a rerun after a failure
+    never stores them twice.
+    """
     processed = _processed(spark, store)
-    new_files = batch_files.select("file_id").distinct().join(processed, "file_id", "left_anti")
+    checkpoint_dir(spark)
+    new_files = (
+        batch_files.select("file_id").distinct().join(processed, "file_id", "left_anti").checkpoint(eager=True)
+    )
     if new_files.isEmpty():
         return None, None, None
-    known = processed.unionByName(new_files)
-    classified = R.classify_lines(lines)
-    complete = R.since(R.complete(R.coerce_readings(classified)), START)
-    new_readings = complete.join(new_files, "file_id", "left_semi")
-    all_readings = complete.join(known, "file_id", "left_semi")
-    return new_files, new_readings, all_readings
+    batch = _batch_label(new_files)
+    fresh_lines = lines.join(new_files, "file_id", "left_semi")
+    parsed = R.since(R.complete(R.coerce_readings(R.classify_lines(fresh_lines))), START)
+    readings_path = os.path.join(store, READINGS_FOLDER)
+    sinks.overwrite_partitions(
+        R.reading_columns(parsed).withColumn("date", F.to_date("datetime")).withColumn("batch", F.lit(batch)),
+        readings_path, ("date", "batch"), ("date", "station_id", "line_id"),
+    )
+    cols = list(R.READING_COLUMNS)
+    stored = sinks.read_table(spark, readings_path)
+    if stored is None:
+        nothing = R.reading_columns(parsed).where(F.lit(False))
+        return new_files, nothing, nothing
+    new_readings = stored.where(F.col("batch") == batch)
+    # The touched dates are bounded by the calendar, not by the data, and as
+    # literals they prune the store's date folders at planning time.
+    dates = [r["date"] for r in new_readings.select("date").distinct().collect()]
+    touched_days = stored.where(F.col("date").isin(dates) if dates else F.lit(False))
+    return new_files, new_readings.select(*cols), touched_days.select(*cols)
 
 
 HOURLY_TABLE_SCHEMA = StructType.fromJson(

@@ -53,3 +53,20 @@ def test_rain_merge_any_batching(spark, odd, scratch):
     INC.upsert_rain_labels(spark, many, reports.where(F.col("report_id") % 3 == 0))
     for store in (one, many):
         assert canon(INC.read_store(spark, store, INC.LABEL_TABLE_SCHEMA).collect()) == want
+
+
+def test_rerun_after_a_stop_stores_readings_once(spark, odd, scratch):
+    files = INC.arrivals(spark, odd)
+    lines = tables.log_lines(spark, odd)
+    store = os.path.join(scratch, "h")
+    ids = _batches(files, 2)[0]
+    batch = spark.createDataFrame([(i,) for i in ids], "file_id long")
+    INC._new_lines(spark, store, batch, lines)  # readings stored, then the job stops before recording its files
+    assert INC.upsert_hourly(spark, store, batch, lines)
+    stored = spark.read.parquet(os.path.join(store, INC.READINGS_FOLDER))
+    assert stored.count() == stored.select("line_id").distinct().count()
+    complete = complete_readings(spark, odd, START).join(batch, "file_id", "left_semi")
+    assert stored.count() == complete.count()
+    want = H.hourly_trimmed_mean(complete).select(*INC.HOURLY_TABLE_SCHEMA.fieldNames())
+    got = INC.read_store(spark, store, INC.HOURLY_TABLE_SCHEMA)
+    assert close_rows(canon(got.collect()), canon(want.collect()))
