@@ -4,17 +4,20 @@ Each batch recomputes only the keys its new input touches, from all input seen
 so far, and replaces just the stored partitions holding those keys:
 
 1. new input = the batch minus what the processed-input log already lists;
-2. touched keys = the (station, hour) or (station, day) keys of the new input;
-3. recompute those keys from every line of every processed file;
-4. keep the stored rows of the touched partitions that were not recomputed;
-5. checkpoint the new partition contents into the shared checkpoint folder
+2. parse only the new files' lines and store their readings under
+   (date, batch) folders of a readings store, replacing the batch's own folders;
+3. touched keys = the (station, hour) or (station, day) keys of the new input;
+4. recompute those keys from the stored readings of the touched dates only
+   (the date folders are pruned, so the whole history is never reread);
+5. keep the stored rows of the touched partitions that were not recomputed;
+6. checkpoint the new partition contents into the shared checkpoint folder
    (so the write never reads the files it replaces) and overwrite just those
    partitions;
-6. append the batch's ids to the processed-input log.
+7. append the batch's ids to the processed-input log.
 
 A rerun of a finished batch finds no new input and changes nothing; a rerun
-after a stop between steps 5 and 6 recomputes the same keys from the same
-input and writes the same rows.
+after a stop before step 7 rewrites the same readings folders, recomputes the
+same keys from the same input and writes the same rows.
 """
 
 from __future__ import annotations
