@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,23 +20,13 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-class NoCheckpointDirError(RuntimeError):
-    """Raised when a cluster session names no shared checkpoint folder."""
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints, or the session's warehouse if it names none.
 
-    Only a local-mode session (tests, a laptop) that names none gets a fresh
-    private folder; on a cluster a machine-local folder would be lost with its
-    executor, so a missing ``spark.checkpoint.dir`` is an error there.
+    Either is storage that all executors reach; a temporary folder would not be.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_KEY, None)
-    if not found:
-        if not sc.master.startswith("local"):
-            raise NoCheckpointDirError(f"set {CHECKPOINT_KEY} to a shared folder (HDFS, S3, ...)")
-        found = tempfile.mkdtemp(prefix="meteolake-ckpt-")
+    found = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(found)
     return found
