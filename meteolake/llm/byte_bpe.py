@@ -14,6 +14,7 @@ import os
 import re
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import regex
 from pyspark.sql import SparkSession
 
@@ -21,7 +22,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 TIED_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 # Words that a task remembers before it starts afresh; bounds memory, never results.
-MAX_KNOWN = 300_000
+MAX_KNOWN = 600_000
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -70,7 +71,7 @@ def count_symbols(symbols: str, ranks: dict) -> int:
 
 
 class Known(dict):
-    """Results by space-led word, computed when first asked for."""
+    """Results by word, computed when first asked for."""
 
     def __init__(self, compute):
         self.compute = compute
@@ -89,11 +90,10 @@ class _Vocabulary:
         self.spec = spec
 
     def words(self, text: str) -> list[str] | None:
-        """The text's space-led words, or None if it has to be taken whole."""
+        """The text's words (a space leads all but the first), or None if it has to be taken whole."""
         if TIED_SPACE.search(text) or any(s in text for s in self.special):
             return None
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]]
+        return text.split(" ")
 
 
 class TokenCounter(_Vocabulary):
@@ -104,37 +104,52 @@ class TokenCounter(_Vocabulary):
         pairs = (m.split(" ") if isinstance(m, str) else m for m in self.spec["model"]["merges"])
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self.names = dict(enumerate(byte_names()))
-        self.known = Known(self._count)
+        self.pieces = Known(lambda p: count_symbols(p.encode().decode("latin-1").translate(self.names), self.ranks))
+        self.known = Known(lambda word: self._count(" " + word))
         self.split = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
 
     def _count(self, text: str) -> int:
-        return sum(count_symbols(p.encode().decode("latin-1").translate(self.names), self.ranks) for p in PIECES.findall(text))
+        return sum(map(self.pieces.__getitem__, PIECES.findall(text)))
 
     def count(self, text: str) -> int:
         words = self.words(text)
         if words is None:
             parts = self.split.split(text)
             return len(parts) - 1 + sum(map(self._count, parts))
-        return sum(map(self.known.__getitem__, words))
+        return self._count(words[0]) + sum(map(self.known.__getitem__, words[1:]))
 
 
 class TokenIds(_Vocabulary):
-    """A text's token ids as little-endian unsigned 32-bit numbers."""
+    """A text's token ids as little-endian unsigned 32-bit numbers.
+
+    Where ids follow the order of merges, single words go to ``tiktoken``, which
+    gives the same ids several times faster.
+    """
 
     def __init__(self, content: bytes):
         super().__init__(content)
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content.decode())
-        self.known = Known(self._ids)
+        ids, merges = self.spec["model"]["vocab"], self.spec["model"]["merges"]
+        merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+        self.encode = self._word_ids(ids) if merged == sorted(set(merged)) and merged[:1] > [255] else self._ids
+        self.known = Known(lambda word: self.encode(" " + word))
+
+    def _word_ids(self, ids: dict[str, int]):
+        import tiktoken
+
+        byte = {name: b for b, name in enumerate(byte_names())}
+        ranks = {bytes(map(byte.__getitem__, piece)): i for piece, i in ids.items() if piece not in self.special}
+        encode = tiktoken.Encoding("words", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return lambda word: np.array(encode(word), "<u4").tobytes()
 
     def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
         words = self.words(text)
-        return self._ids(text) if words is None else b"".join(map(self.known.__getitem__, words))
+        return self._ids(text) if words is None else self.encode(words[0]) + b"".join(map(self.known.__getitem__, words[1:]))
 
 
 @functools.lru_cache(maxsize=2)
