@@ -1,6 +1,7 @@
 """Log-probability of whole texts under context-tree weighting, next to a word-frequency baseline.
 
-A byte is eight binary choices, and its context is the bytes before it. At every
+A text is its words in lower case (A to Z), joined by one space, and an end; layout and
+capitals are not scored. A byte is eight binary choices, and its context is the bytes before it. At every
 depth from 0 to 5 bytes, a Krichevsky-Trofimov estimator counts the choices of the
 training texts. Context-tree weighting mixes the depths by how well each would have
 coded them. A context that was never seen leaves the choice to the depth above it.
@@ -42,32 +43,36 @@ def strings(text: bytes) -> np.ndarray:
     return sum(data[k : k + n] << 8 * (DEPTH - k) for k in range(DEPTH + 1))
 
 
-def _counted(parts, weights):
-    """Distinct values over all parts and the sum of their parts' weights."""
-    keys, sums, held, size = [], [], [], 0
-
-    def fold():
-        values, inverse = np.unique(np.concatenate([v for v, _ in held]), return_inverse=True)
-        keys.append(values)
-        sums.append(np.bincount(inverse, np.concatenate([np.full(len(v), w) for v, w in held]), len(values)))
-
-    for values, weight in zip(parts, weights):
-        held.append((values, weight))
-        size += len(values)
+def chunks(parts):
+    """The parts in lists of about CHUNK values."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
         if size > CHUNK:
-            fold()
+            yield held
             held, size = [], 0
     if held:
-        fold()
-    values, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    return values, np.bincount(inverse, np.concatenate(sums), len(values)).astype(np.int64)
+        yield held
+
+
+def _counted(learnt, others) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of both, with their counts in the parts to learn from."""
+    found = [np.unique(np.concatenate(c), return_counts=True) for c in chunks(learnt)]
+    found += [(values := np.unique(np.concatenate(c)), np.zeros(len(values), np.int64)) for c in chunks(others)]
+    values, inverse = np.unique(np.concatenate([v for v, _ in found]), return_inverse=True)
+    return values, np.bincount(inverse, np.concatenate([n for _, n in found]), len(values)).astype(np.int64)
+
+
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode().lower().split()
 
 
 def gather(rows: pd.DataFrame) -> pd.DataFrame:
     """A block's distinct words (by hash) and strings, with their counts in its training texts."""
-    texts, learn = [(t or "").encode() for t in rows.text], (~rows.held_out).astype(int)
-    words, of_words = _counted((word_hashes(t.lower().split()).astype(np.int64) for t in texts), learn)
-    found, of_found = _counted(map(strings, texts), learn)
+    own = [[words_of(t) for t in rows.text[rows.held_out == out]] for out in (False, True)]
+    words, of_words = _counted(*((word_hashes(w).astype(np.int64) for w in part) for part in own))
+    found, of_found = _counted(*((strings(b" ".join(w)) for w in part) for part in own))
     kinds = np.repeat([True, False], [len(words), len(found)])
     return pd.DataFrame({"block": rows.block.iloc[0], "word": kinds, "key": np.concatenate([words, found]), "n": np.concatenate([of_words, of_found])})
 
@@ -181,16 +186,24 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     lookup = words.select("block", F.lit(True).alias("word"), "key", F.col("total").cast("double").alias("value")).union(
         values.select("block", F.lit(False), "key", "value"))
 
-    def one(text, words, totals, keys, values):
-        own = word_hashes(text.lower().split()).astype(np.int64)
-        counts = np.append(totals[np.searchsorted(words, own)], ends)
-        base = np.log10((counts + 1) / (tokens + distinct + 1)).sum()
-        return len(counts), int((counts > 0).sum()), base, values[np.searchsorted(keys, strings(text))].sum()
+    def sums(parts, keys, values):
+        """Each part's sum of the values of its members; sorted lookups stay in the cache."""
+        for chunk in chunks(parts):
+            asked, inverse = np.unique(np.concatenate(chunk), return_inverse=True)
+            borders = np.cumsum([0, *map(len, chunk)])
+            total = np.concatenate(([0.0], np.cumsum(values[np.searchsorted(keys, asked)][inverse])))
+            yield from (total[borders[1:]] - total[borders[:-1]]).tolist()
 
     def score_block(rows: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        sides = [x for is_word in (True, False) for part in [table[table.word == is_word].sort_values("key")] for x in (part.key.to_numpy(), part.value.to_numpy())]
-        scored = [one((text or "").encode(), *sides) for text in rows.text]
-        return pd.concat([rows[["doc_id", "held_out"]].reset_index(drop=True), pd.DataFrame(scored, columns=["n_tokens", "n_known", "base_score", "score"])], axis=1)
+        words, found = (table[table.word == is_word].sort_values("key") for is_word in (True, False))
+        keys, totals = words.key.to_numpy(), words.value.to_numpy()
+        counted = []
+        for text in rows.text:
+            counts = np.append(totals[np.searchsorted(keys, word_hashes(words_of(text)).astype(np.int64))], ends)
+            counted.append((len(counts), int((counts > 0).sum()), np.log10((counts + 1) / (tokens + distinct + 1)).sum()))
+        out = pd.DataFrame(counted, columns=["n_tokens", "n_known", "base_score"])
+        out["score"] = list(sums((strings(b" ".join(words_of(t))) for t in rows.text), found.key.to_numpy(), found.value.to_numpy()))
+        return pd.concat([rows[["doc_id", "held_out"]].reset_index(drop=True), out], axis=1)
 
     scored = texts.groupBy("block").cogroup(lookup.groupBy("block")).applyInPandas(score_block, SCORES)
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
