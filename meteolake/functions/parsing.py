@@ -22,16 +22,16 @@ READING = "reading"
 STATUSES = (BLANK, HEADER, FIELD_COUNT, BAD_TIMESTAMP, BAD_NUMBER, READING)
 
 # A plain decimal: optional sign, digits, optional point followed by digits.
-DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Tokens that mean "no value" (compared in lower case): empty, NA, nan.
 MISSING_TOKENS = ("", "na", "nan")
 # Date and time field shapes: four-digit year, other parts one or two digits.
-DATE_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-TIME_RE = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+DATE_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+TIME_RE = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 # The pattern the logger writes; single letters also accept padded fields.
 LOG_TIMESTAMP_FORMAT = "yyyy-M-d H:m:s"
 # Official rain reports name their day as an eight-digit yyyyMMdd code.
-DAY_CODE_RE = r"^[0-9]{8}$"
+DAY_CODE_RE = r"^[0-9]{8}\z"
 DAY_CODE_FORMAT = "yyyyMMdd"
 
 

@@ -26,7 +26,7 @@ def feed_daily(feed: DataFrame, start, end, threshold: float = FEED_RAIN_THRESHO
         F.to_date("date").alias("day"),
         P.nan_to_null(F.col("tavg")).alias("tmean"),
         P.nan_to_null(F.col("pres")).alias("pmean"),
-        P.rain_flag(F.col("prcp"), threshold).alias("target"),
+        P.rain_flag(P.nan_to_null(F.col("prcp")), threshold).alias("target"),
     )
 
 

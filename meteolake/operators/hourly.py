@@ -2,12 +2,9 @@
 
 The trimmed hourly mean drops the hottest and the coldest reading of each
 station hour (ties go to the smallest ``line_id``; when every temperature is
-equal one reading goes) and averages what is left. It is computed in a single
-aggregation: per hour the count, the sums and the two extreme readings as
-``max``/``min`` over ``struct(temp, line_id, ...)``. Struct buffers make Spark
-plan it as a sort aggregation, which still combines partially on the map side,
-so a station holding a large share of all rows shuffles only one small record
-per hour and task, and the tie rule stays exact for any temperature value.
+equal one reading goes) and averages what is left. The extremes are window
+aggregates over the station hour, and the mean groups by the same keys, so
+readings are shuffled once and a station with many rows spreads over its hours.
 """
 
 from __future__ import annotations
@@ -29,90 +26,42 @@ def with_hour(readings: DataFrame, col: str = "datetime") -> DataFrame:
 
 def _hot(temp: Column) -> Column:
     # Highest temp; among equal temps the smallest line_id (largest -line_id).
-    return F.max(
-        F.when(
-            temp.isNotNull(),
-            F.struct(
-                temp.alias("t"),
-                (-F.col("line_id")).alias("k"),
-                F.col("line_id").alias("id"),
-                F.col("humid").alias("h"),
-                F.col("pressure").alias("p"),
-            ),
-        )
-    )
+    line = F.col("line_id")
+    return F.max(F.when(temp.isNotNull(), F.struct(temp.alias("t"), (-line).alias("k"), line.alias("id"))))
 
 
 def _cold(temp: Column) -> Column:
     # Lowest temp; among equal temps the smallest line_id.
-    return F.min(
-        F.when(
-            temp.isNotNull(),
-            F.struct(
-                temp.alias("t"),
-                F.col("line_id").alias("k"),
-                F.col("line_id").alias("id"),
-                F.col("humid").alias("h"),
-                F.col("pressure").alias("p"),
-            ),
-        )
-    )
+    return F.min(F.when(temp.isNotNull(), F.struct(temp.alias("t"), F.col("line_id").alias("id"))))
 
 
 def hour_stats(readings: DataFrame, keys=("station_id",)) -> DataFrame:
-    """Per key and hour: count, per-measure sums and counts, and both extremes.
+    """Per key and hour: count and both extremes.
 
     ``readings`` must carry ``hour_start`` (see :func:`with_hour`).
     """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for m in MEASURES:
-        aggs += [F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"cnt_{m}")]
-    aggs += [_hot(F.col("temp")).alias("hot"), _cold(F.col("temp")).alias("cold")]
-    return readings.groupBy(*keys, HOUR).agg(*aggs)
-
-
-def _trimmed_measure(m: str, short: str) -> tuple[Column, Column]:
-    same = F.col("hot.id") == F.col("cold.id")
-    hot_v = F.col(f"hot.{short}")
-    cold_v = F.col(f"cold.{short}")
-    drop_sum = F.coalesce(hot_v, F.lit(0.0)) + F.when(same, F.lit(0.0)).otherwise(
-        F.coalesce(cold_v, F.lit(0.0))
+    return readings.groupBy(*keys, HOUR).agg(
+        F.count(F.lit(1)).alias("n"), _hot(F.col("temp")).alias("hot"), _cold(F.col("temp")).alias("cold")
     )
-    drop_cnt = F.when(hot_v.isNotNull(), 1).otherwise(0) + F.when(
-        ~same & cold_v.isNotNull(), 1
-    ).otherwise(0)
-    return F.col(f"sum_{m}") - drop_sum, F.col(f"cnt_{m}") - drop_cnt
 
 
-def trimmed_from_stats(stats: DataFrame, keys=("station_id",), min_readings: int = MIN_READINGS) -> DataFrame:
-    """Trimmed means from :func:`hour_stats` rows; hours failing the rules give no row.
+def hourly_trimmed_mean(readings: DataFrame, keys=("station_id",), min_readings: int = MIN_READINGS) -> DataFrame:
+    """Trimmed hourly means of readings (``datetime`` plus the three measures).
 
-    An hour needs ``min_readings`` readings (nulls included) and a non-null
-    temperature; a measure's mean skips its nulls, and an hour with any null
-    mean is dropped.
+    The surviving readings themselves are averaged, so no corrupt extreme can
+    leave rounding errors behind. Pass complete readings for the coerce rules, or
+    strict readings with nulls kept for the strict rules: a measure's mean then
+    skips its nulls, and an hour with any null mean gives no row.
     """
-    short = {"temp": "t", "humid": "h", "pressure": "p"}
-    cols = {}
-    for m in MEASURES:
-        s, c = _trimmed_measure(m, short[m])
-        cols[m] = F.when(c > 0, s / c)
-    out = stats.where((F.col("n") >= min_readings) & F.col("hot").isNotNull()).select(
+    kept = trimmed_readings(readings, keys, min_readings)
+    means = kept.groupBy(*keys, HOUR).agg(*[F.avg(m).alias(m) for m in MEASURES])
+    return means.na.drop("any", subset=list(MEASURES)).select(
         *keys,
         F.col(HOUR).alias("datetime"),
         F.to_date(F.col(HOUR)).alias("date"),
         F.hour(F.col(HOUR)).alias("hour"),
-        *[cols[m].alias(m) for m in MEASURES],
+        *MEASURES,
     )
-    return out.na.drop("any", subset=list(MEASURES))
-
-
-def hourly_trimmed_mean(readings: DataFrame, keys=("station_id",), min_readings: int = MIN_READINGS) -> DataFrame:
-    """Trimmed hourly means of readings (``datetime`` plus the three measures).
-
-    Pass complete readings for the coerce rules, or strict readings with nulls
-    kept for the strict rules; the same aggregation serves both.
-    """
-    return trimmed_from_stats(hour_stats(with_hour(readings), keys), keys, min_readings)
 
 
 def hourly_reading_counts(readings: DataFrame, keys=("station_id",), min_readings: int = MIN_READINGS) -> DataFrame:
@@ -150,13 +99,11 @@ def trimmed_readings(readings: DataFrame, keys=("station_id",), min_readings: in
     the hour key, no per-row ranking); rows of hours under the minimum go.
     """
     w = Window.partitionBy(*keys, HOUR)
-    hot = F.max(F.struct(F.col("temp").alias("t"), (-F.col("line_id")).alias("k"))).over(w)
-    cold = F.min(F.struct(F.col("temp").alias("t"), F.col("line_id").alias("k"))).over(w)
     staged = with_hour(readings).select(
         "*",
         F.count(F.lit(1)).over(w).alias("_n"),
-        (-hot.getField("k")).alias("_hot"),
-        cold.getField("k").alias("_cold"),
+        _hot(F.col("temp")).over(w).getField("id").alias("_hot"),
+        _cold(F.col("temp")).over(w).getField("id").alias("_cold"),
     )
     return staged.where(
         (F.col("_n") >= min_readings)

@@ -92,8 +92,10 @@ def fit_logit(train: DataFrame, features, terms, label: str = "target") -> Logit
         iters = int(summary.numIterations)
         converged = iters < LOGIT_MAX_ITER and all(math.isfinite(v) for v in coefs + errs + [deviance])
         n_obs = int(summary.numInstances)
-    except Exception as err:  # a singular system under separation
+    except Exception as err:
         n_obs = train.count()
+        if n_obs and not re.search("singular|positive definite", str(err), re.IGNORECASE):
+            raise  # only a singular system, as under separation, is a fit that did not converge
         coefs = [float("nan")] * len(names)
         errs = [float("nan")] * len(names)
         deviance = null_dev = float("nan")

@@ -109,7 +109,14 @@ def _new_lines(spark: SparkSession, store: str, batch_files: DataFrame, lines: D
     # The touched dates are bounded by the calendar, not by the data, and as
     # literals they prune the store's date folders at planning time.
     dates = [r["date"] for r in new_readings.select("date").distinct().collect()]
-    touched_days = stored.where(F.col("date").isin(dates) if dates else F.lit(False))
+    # A stopped batch may have left readings under another label; its lines count
+    # only once their files are processed, and then once.
+    counted = processed.select("file_id").union(new_files)
+    touched_days = (
+        stored.where(F.col("date").isin(dates) if dates else F.lit(False))
+        .join(counted, "file_id", "left_semi")
+        .dropDuplicates(["line_id"])
+    )
     return new_files, new_readings.select(*cols), touched_days.select(*cols)
 
 
@@ -152,7 +159,7 @@ def upsert_hourly(spark: SparkSession, store: str, batch_files: DataFrame, lines
     scope = H.with_hour(all_readings).join(
         touched.select("station_id", F.col("datetime").alias(H.HOUR)), ["station_id", H.HOUR], "left_semi"
     )
-    fresh = H.trimmed_from_stats(H.hour_stats(scope))
+    fresh = H.hourly_trimmed_mean(scope)
     _merge(spark, os.path.join(store, "table"), HOURLY_TABLE_SCHEMA, fresh, touched.select("station_id", "datetime", "date"),
            ("station_id", "datetime"), ("date",))
     _record(spark, store, new_files)

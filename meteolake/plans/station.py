@@ -115,8 +115,9 @@ def station_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_series_long(spark: SparkSession, folder: str) -> DataFrame:
-    """Long series of the feed's daily mean temperature and pressure."""
-    return S.series_long(station_feed_daily(spark, folder), ["row_id", "station_id"], ["tmean", "pmean"])
+    """Long series of the feed's daily mean temperature and pressure, in time order."""
+    series = S.series_long(station_feed_daily(spark, folder), ["row_id", "station_id"], ["tmean", "pmean"])
+    return series.orderBy("datetime", "station_id", "row_id", "metric")
 
 
 # Reference SQL (DuckDB) stating what the station-feed tables hold.

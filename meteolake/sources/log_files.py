@@ -25,7 +25,7 @@ def glob_to_regex(pattern: str) -> str:
             out.append("[^/]")
         else:
             out.append(re.escape(ch))
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def select_log_files(files: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:

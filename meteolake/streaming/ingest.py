@@ -21,19 +21,16 @@ from meteolake.session import use_utc
 BATCH_COLUMN = "batch_id"
 
 
-# Files read per micro-batch: enough to keep a cluster busy on a backlog, while
-# each batch stays bounded.
-FILES_PER_TRIGGER = 1000
-
-
-def log_line_stream(spark: SparkSession, source: str, schema, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def log_line_stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """Landed log lines as a stream from the Parquet files under ``source`` (a path or glob).
 
-    Files are taken in arrival order, ``files_per_trigger`` at a time; results
-    do not depend on where the batch boundaries fall.
+    By default a micro-batch takes all files that have landed. Set
+    ``files_per_trigger`` only where files land in arrival order: the roll-ups'
+    watermark follows ``received_at``, and a later batch of earlier arrivals is late.
     """
     use_utc(spark)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(source)
 
 
 def start_ingest(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

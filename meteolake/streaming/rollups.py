@@ -38,39 +38,31 @@ DAY_OUT = ("station_id long, day long, tmean double, hmean double, pmean double,
            "pmax double, pmin double, pvar double")
 
 
-def _fold(acc: list, pdf: pd.DataFrame) -> list:
-    """Fold readings into [n, sums, hottest, coldest]; ties go to the smaller line_id."""
-    t = pdf["temp"].to_numpy(float)
-    ids = pdf["line_id"].to_numpy(np.int64)
-    hot = np.lexsort((ids, -t))[0]
-    cold = np.lexsort((ids, t))[0]
-    row_hot = (float(t[hot]), int(ids[hot]), float(pdf["humid"].iat[hot]), float(pdf["pressure"].iat[hot]))
-    row_cold = (float(t[cold]), int(ids[cold]), float(pdf["humid"].iat[cold]), float(pdf["pressure"].iat[cold]))
-    if acc is None:
-        return [int(len(pdf)), float(t.sum()), float(pdf["humid"].sum()), float(pdf["pressure"].sum()),
-                *row_hot, *row_cold]
-    n, st, sh, sp, ht, hk, hh, hp, ct, ck, ch, cp = acc
-    n = int(n) + int(len(pdf))
-    st += float(t.sum())
-    sh += float(pdf["humid"].sum())
-    sp += float(pdf["pressure"].sum())
-    if row_hot[0] > ht or (row_hot[0] == ht and row_hot[1] < hk):
-        ht, hk, hh, hp = row_hot
-    if row_cold[0] < ct or (row_cold[0] == ct and row_cold[1] < ck):
-        ct, ck, ch, cp = row_cold
-    return [n, st, sh, sp, ht, hk, hh, hp, ct, ck, ch, cp]
+def _fold(acc: list | None, pdf: pd.DataFrame) -> list:
+    """Fold readings into [n, sums of the others, hottest, coldest]; ties go to the smaller line_id.
+
+    The sums never hold the current extremes, so nothing has to be subtracted later.
+    """
+    rows = pdf[["temp", "line_id", "humid", "pressure"]].to_numpy(object).tolist()
+    n, sums = len(rows), [0.0, 0.0, 0.0]
+    if acc is not None:
+        n, sums = n + int(acc[0]), list(acc[1:4])
+        rows += [list(acc[4:8])] if acc[5] == acc[9] else [list(acc[4:8]), list(acc[8:12])]
+    hot = min(rows, key=lambda r: (-r[0], r[1]))
+    cold = min(rows, key=lambda r: (r[0], r[1]))
+    for row in rows:
+        if row is not hot and row is not cold:
+            sums = [total + row[i] for total, i in zip(sums, (0, 2, 3))]
+    extremes = [v for t, k, h, p in (hot, cold) for v in (float(t), int(k), float(h), float(p))]
+    return [n, *map(float, sums), *extremes]
 
 
 def _trimmed(acc) -> tuple | None:
     """Trimmed means (temp, humid, pressure) of a folded hour, or None under the minimum."""
-    n, st, sh, sp, ht, hk, hh, hp, ct, ck, ch, cp = acc
+    n, sums, same = acc[0], acc[1:4], acc[5] == acc[9]
     if n < MIN_READINGS:
         return None
-    if hk == ck:
-        k = n - 1
-        return ((st - ht) / k, (sh - hh) / k, (sp - hp) / k)
-    k = n - 2
-    return ((st - ht - ct) / k, (sh - hh - ch) / k, (sp - hp - cp) / k)
+    return tuple(total / (n - (1 if same else 2)) for total in sums)
 
 
 def _prepare(lines: DataFrame, start, unit_ms: int) -> DataFrame:

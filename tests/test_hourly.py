@@ -84,3 +84,21 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = sorted(H.hourly_trimmed_mean(readings.coalesce(1)).collect())
     many = sorted(H.hourly_trimmed_mean(readings.repartition(7)).collect())
     assert one == many
+
+
+def test_a_corrupt_extreme_leaves_the_mean_exact(spark):
+    from meteolake.operators import readings as R
+
+    lines = lines_df(spark, hour_lines([10, 20, 30, 1e20], [50, 50, 50, 50]))
+    row = H.hourly_trimmed_mean(R.complete(R.coerce_readings(R.classify_lines(lines)))).first()
+    assert row["temp"] == 25.0
+
+
+def test_streamed_hours_fold_to_the_same_means_in_any_batches():
+    import pandas as pd
+
+    from meteolake.streaming.rollups import _fold, _trimmed
+
+    rows = pd.DataFrame({"temp": [20.0, 1e20, 10.0, 30.0, 10.0], "line_id": [1, 2, 3, 4, 5], "humid": [1.0, 2.0, 3.0, 4.0, 5.0], "pressure": 9.0})
+    for cut in range(1, 5):
+        assert _trimmed(_fold(_fold(None, rows[:cut]), rows[cut:])) == (20.0, 10 / 3, 9.0)
