@@ -15,6 +15,7 @@ repeated rows are encoded one by one; extra columns pass through.
 from __future__ import annotations
 
 import functools
+import math
 import re
 from collections import defaultdict
 
@@ -31,6 +32,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 GROUP = 20_000  # words of one length that advance together
+BATCH = 2000  # texts whose new words are encoded together
 UNKNOWN, NONE = -1, -2
 
 
@@ -45,14 +47,15 @@ class Model:
         self.text = [self.processor.id_to_piece(i) for i in range(size)]
         normal = [i for i in range(size) if not (self.processor.is_control(i) or self.processor.is_unknown(i) or self.processor.is_byte(i))]
         self.bytes = {int(self.text[i][3:-1], 16): i for i in range(size) if self.processor.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.raw = [byte_of.get(i, text.encode()) for i, text in enumerate(self.text)]
         self.rank = {self.text[i]: -self.processor.get_score(i) for i in normal}
         hashes = np.array([self._hashes(np.array([[ord(c) for c in self.text[i]]]))[0][0, -1] for i in normal])
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(normal)[order]
         self.longest = max(len(self.text[i]) for i in normal)
         self.fits: dict[int, bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     @staticmethod
     def _hashes(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,10 +70,11 @@ class Model:
         """A short text's pieces by merging, best score first and leftmost among equals."""
         parts = list(text)
         while len(parts) > 1:
-            ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
-            best = int(np.argmin(ranks))
-            if ranks[best] == np.inf:
+            ranks = [self.rank.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
+            lowest = min(ranks)
+            if lowest == math.inf:
                 break
+            best = ranks.index(lowest)
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
@@ -83,22 +87,26 @@ class Model:
                 self.fits[pair] = pair < 0 or self.merged(a + b) == [a, b]
         return np.array([self.fits[pair] for pair in pairs.tolist()])[at]
 
-    def viterbi(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Piece ids of words of one length."""
+    def viterbi(self, words: list[str]) -> list[bytes]:
+        """Piece ids of words of one length, as 32-bit numbers."""
         n = len(words[0])
         chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), n)
         sums, powers = self._hashes(chars)
         last, length = np.full((len(words), n + 1), NONE), np.zeros((len(words), n + 1), np.int64)
         last[:, 0] = UNKNOWN
         for end in range(1, n + 1):
-            for size in range(1, min(end, self.longest) + 1):
-                wanted = sums[:, end] - sums[:, end - size] * powers[size]
+            left = np.arange(len(words))
+            for size in range(min(end, self.longest), 0, -1):  # the first that fits is the maximum
+                wanted = sums[left, end] - sums[left, end - size] * powers[size]
                 at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
                 piece = np.where(self.hashes[at] == wanted, self.ids[at], UNKNOWN if size == 1 else NONE)
-                rows = np.flatnonzero((piece != NONE) & (last[:, end - size] != NONE))
-                rows = rows[self.fit(last[rows, end - size], piece[rows])] if len(rows) else rows
-                better = rows[size > length[rows, end]]
-                last[better, end], length[better, end] = piece[better], size
+                some = np.flatnonzero((piece != NONE) & (last[left, end - size] != NONE))
+                if len(some):
+                    some = some[self.fit(last[left[some], end - size], piece[some])]
+                    last[left[some], end], length[left[some], end] = piece[some], size
+                    left = np.delete(left, some)
+                if not len(left):
+                    break
         out = []
         for row, word in enumerate(words):
             end, ids = n, []
@@ -106,10 +114,10 @@ class Model:
                 piece = int(last[row, end])
                 ids += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(word[end - 1].encode())]
                 end -= int(length[row, end])
-            out.append(tuple(reversed(ids)))
+            out.append(np.array(ids[::-1], np.int32).tobytes())
         return out
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [WORD.findall(self.processor.normalize(t)) if t else [] for t in texts]
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
@@ -120,11 +128,11 @@ class Model:
         for same in by_length.values():
             for at in range(0, len(same), GROUP):
                 self.known.update(zip(same[at : at + GROUP], self.viterbi(same[at : at + GROUP])))
-        return [[i for w in own for i in self.known[w]] for own in words]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in words]
 
     def decode(self, ids) -> str:
         """The text of piece ids: bytes joined, space marks as spaces, without the one put before a text."""
-        text = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.text[i].encode() for i in ids)
+        text = b"".join(map(self.raw.__getitem__, ids))
         return text.decode(errors="replace").replace(SPACE, " ").removeprefix(" ")
 
 
@@ -140,7 +148,7 @@ def with_pieces(docs: DataFrame, path: str) -> DataFrame:
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         own = model(content.value)
-        return pd.Series([ids for at in range(0, len(texts), 500) for ids in own.encode(texts[at : at + 500].tolist())], dtype=object)
+        return pd.Series([ids for at in range(0, len(texts), BATCH) for ids in own.encode(texts[at : at + BATCH].tolist())], dtype=object)
 
     return docs.withColumn("pieces", encode("text"))
 

@@ -26,7 +26,7 @@ def test_pieces_match_the_library(path):
     texts = TEXTS + [made_up(i) for i in range(3000)]
     library, own = SentencePieceProcessor(model_file=path), model(open(path, "rb").read())
     for text, ids in zip(texts, own.encode(texts)):
-        assert ids == library.encode(text), repr(text)
+        assert ids.tolist() == library.encode(text), repr(text)
         assert own.decode(ids) == text.replace("▁", " "), repr(text)
 
 
