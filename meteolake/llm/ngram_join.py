@@ -37,7 +37,8 @@ from meteolake.sources.tables import read_table
 
 BITS = 1024
 SCAN_COST = 4  # reading a key's list, in units of writing a key
-TILE = 2000  # documents of a cluster that one task holds on each side
+TILE = 500  # documents of a cluster that one task holds on each side
+SCAN = 1 << 20  # list entries read at a time
 
 SIGNATURES = "doc_id long, n long, set_a long, set_b long, keys array<long>, bits binary"
 
@@ -190,16 +191,16 @@ def _exact(size: int, percent: int):
         doc = np.repeat(np.arange(len(sets)), n)
         _, token = np.unique(np.concatenate(sets), return_inverse=True)
         order = np.argsort(token, kind="stable")
-        holders, first = doc[order], np.concatenate(([0], np.cumsum(np.bincount(token))))
+        holders, first = doc[order].astype(np.int32), np.concatenate(([0], np.cumsum(np.bincount(token))))
         parent, at = list(range(len(sets))), np.concatenate(([0], np.cumsum(n)))
         for i in range(1, len(sets)):
             own = token[at[i] : at[i + 1]]
             own = own[first[own + 1] - first[own] > 1]
-            lengths = first[own + 1] - first[own]
-            if not len(own):
-                continue
-            inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            both = np.bincount(holders[np.repeat(first[own], lengths) + inside], minlength=i)[:i]
+            both = np.zeros(i, np.int64)
+            for part in np.array_split(own, len(own) * len(sets) // SCAN + 1) if len(own) else []:
+                lengths = first[part + 1] - first[part]
+                inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                both += np.bincount(holders[np.repeat(first[part], lengths) + inside], minlength=i)[:i]
             linked = np.flatnonzero(100 * both >= percent * (n[i] + n[:i] - both))
             _forest(0, np.full(len(linked), i), linked, parent)
         _forest(len(parent), np.empty(0), np.empty(0), parent)
@@ -215,7 +216,7 @@ def link_classes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     same = ["n", "set_a", "set_b"]
     classes = found.groupBy(same).agg(F.min("doc_id").alias("first_id"))
     one = found.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    listed = one.select("doc_id", F.explode("keys").alias("key")).distinct()
+    listed = one.select("doc_id", F.explode("keys").alias("key"))
     shared = listed.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).filter("holders > 1").drop("holders")
     lists = shared.join(one.select("doc_id", "n", "bits"), "doc_id").repartition("key").sortWithinPartitions("key")
     clusters = connected_components(lists.mapInPandas(_screen(percent), "a long, b long"))
