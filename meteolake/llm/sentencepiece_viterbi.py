@@ -53,6 +53,8 @@ class Model:
         hashes = np.array([self._hashes(np.array([[ord(c) for c in self.text[i]]]))[0][0, -1] for i in normal])
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(normal)[order]
+        self.maybe = np.zeros(1 << 20, bool)  # by a hash's last bits: whether any piece ends in them
+        self.maybe[hashes & np.uint64(len(self.maybe) - 1)] = True
         self.longest = max(len(self.text[i]) for i in normal)
         self.fits: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
@@ -98,8 +100,11 @@ class Model:
             left = np.arange(len(words))
             for size in range(min(end, self.longest), 0, -1):  # the first that fits is the maximum
                 wanted = sums[left, end] - sums[left, end - size] * powers[size]
-                at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-                piece = np.where(self.hashes[at] == wanted, self.ids[at], UNKNOWN if size == 1 else NONE)
+                piece = np.full(len(left), UNKNOWN if size == 1 else NONE)
+                probed = np.flatnonzero(self.maybe[wanted & np.uint64(len(self.maybe) - 1)])
+                at = np.minimum(np.searchsorted(self.hashes, wanted[probed]), len(self.hashes) - 1)
+                found = self.hashes[at] == wanted[probed]
+                piece[probed[found]] = self.ids[at[found]]
                 some = np.flatnonzero((piece != NONE) & (last[left, end - size] != NONE))
                 if len(some):
                     some = some[self.fit(last[left[some], end - size], piece[some])]
@@ -107,16 +112,35 @@ class Model:
                     left = np.delete(left, some)
                 if not len(left):
                     break
-        out = []
-        for row, word in enumerate(words):
-            end, ids = n, []
-            while end:
-                piece = int(last[row, end])
-                ids += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(word[end - 1].encode())]
-                end -= int(length[row, end])
-            out.append(np.array(ids[::-1], np.int32).tobytes())
+        return self._traced(words, last, length)
+
+    def _traced(self, words: list[str], last: np.ndarray, length: np.ndarray) -> list[bytes]:
+        """Follow the back-pointers of all words at once, from their ends."""
+        n = len(words[0])
+        ids, filled, end = np.zeros((len(words), n), np.int32), np.zeros(len(words), np.int64), np.full(len(words), n)
+        left = np.arange(len(words))
+        while len(left):
+            filled[left] += 1
+            ids[left, n - filled[left]] = last[left, end[left]]
+            end[left] -= length[left, end[left]]
+            left = left[end[left] > 0]
+        out = [row[4 * (n - k) :] for row, k in zip(map(bytes, ids.view(np.uint8)), filled.tolist())]
+        for row in np.flatnonzero((ids == UNKNOWN).any(axis=1)).tolist():
+            out[row] = self._with_bytes(words[row], ids[row, n - filled[row] :].tolist())
         return out
 
+    def _with_bytes(self, word: str, ids: list[int]) -> bytes:
+        """A word's pieces with byte pieces for each unknown character."""
+        at, out = 0, []
+        for piece in ids:
+            if piece == UNKNOWN:
+                out += [self.bytes[b] for b in word[at].encode()]
+                at += 1
+            else:
+                out.append(piece)
+                at += len(self.text[piece])
+        return np.array(out, np.int32).tobytes()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [WORD.findall(self.processor.normalize(t)) if t else [] for t in texts]
         if len(self.known) > MAX_KNOWN:
@@ -132,7 +156,7 @@ class Model:
 
     def decode(self, ids) -> str:
         """The text of piece ids: bytes joined, space marks as spaces, without the one put before a text."""
-        text = b"".join(map(self.raw.__getitem__, ids))
+        text = b"".join(map(self.raw.__getitem__, np.asarray(ids, np.int32).tolist()))
         return text.decode(errors="replace").replace(SPACE, " ").removeprefix(" ")
 
 
