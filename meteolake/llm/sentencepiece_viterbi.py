@@ -57,6 +57,7 @@ class Model:
         self.maybe[hashes & np.uint64(len(self.maybe) - 1)] = True
         self.longest = max(len(self.text[i]) for i in normal)
         self.fits: dict[int, bool] = {}
+        self.edged: dict[int, tuple] = {}
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -68,25 +69,49 @@ class Model:
             sums[:, i + 1] = sums[:, i] * BASE + values[:, i]
         return sums, np.cumprod(np.concatenate(([np.uint64(1)], np.full(chars.shape[1], BASE))))
 
-    def merged(self, text: str) -> list[str]:
-        """A short text's pieces by merging, best score first and leftmost among equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.rank.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
-            lowest = min(ranks)
-            if lowest == math.inf:
-                break
-            best = ranks.index(lowest)
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+    def edges(self, piece: int) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
+        """A piece's first parts and its last parts while it is merged, each with the rank that absorbs it."""
+        if piece not in self.edged:
+            parts = list(self.text[piece])
+            firsts, lasts, latest = [], [], -math.inf
+            while len(parts) > 1:
+                ranks = [self.rank.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
+                latest = max(latest, min(ranks))
+                if latest == math.inf:  # merging never gives this piece
+                    self.edged[piece] = [], []
+                    return self.edged[piece]
+                best = ranks.index(min(ranks))
+                if best == 0:
+                    firsts.append((parts[0], latest))
+                if best == len(parts) - 2:
+                    lasts.append((parts[-1], latest))
+                parts[best : best + 2] = [parts[best] + parts[best + 1]]
+            self.edged[piece] = [*firsts, (parts[0], math.inf)], [*lasts, (parts[0], math.inf)]
+        return self.edged[piece]
+
+    def stay_apart(self, before: int, after: int) -> bool:
+        """Whether no merge reaches across the border of two pieces; of equal ranks the leftmost merges first."""
+        lasts, firsts = self.edges(before)[1], self.edges(after)[0]
+        i = j = 0
+        while lasts and firsts:
+            (left, left_until), (right, right_until) = lasts[i], firsts[j]
+            across = self.rank.get(left + right, math.inf)
+            if across < left_until and across <= right_until:
+                return False
+            if left_until == right_until == math.inf:
+                return True
+            if left_until <= right_until:
+                i += 1
+            else:
+                j += 1
+        return False
 
     def fit(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether each piece can follow the one before it; unknown characters merge with nothing."""
         pairs, at = np.unique(np.where((before < 0) | (after < 0), -1, before * len(self.text) + after), return_inverse=True)
         for pair in pairs.tolist():
             if pair not in self.fits:
-                a, b = (self.text[i] for i in divmod(pair, len(self.text))) if pair >= 0 else ("", "")
-                self.fits[pair] = pair < 0 or self.merged(a + b) == [a, b]
+                self.fits[pair] = pair < 0 or self.stay_apart(*divmod(pair, len(self.text)))
         return np.array([self.fits[pair] for pair in pairs.tolist()])[at]
 
     def viterbi(self, words: list[str]) -> list[bytes]:
