@@ -121,25 +121,18 @@ def hourly_means(readings: DataFrame, keys=("station_id",)) -> DataFrame:
     )
 
 
-def hour_grid(hours: DataFrame, keys=("station_id",)) -> DataFrame:
-    """Every hour from each key's first to last hour, inclusive.
+def hourly_resample(readings: DataFrame, keys=("station_id",)) -> DataFrame:
+    """Dense hourly grid of plain means; empty hours are rows of nulls.
 
-    ``hours`` holds one row per occupied hour; each key's span is generated on
-    the executors with ``sequence``/``explode``.
+    Each occupied hour also yields the empty hours up to the next one, so the
+    readings are aggregated once and nothing is joined.
     """
-    span = hours.groupBy(*keys).agg(F.min(HOUR).alias("_lo"), F.max(HOUR).alias("_hi"))
-    return span.select(
-        *keys,
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias(HOUR),
-    )
-
-
-def hourly_resample(readings: DataFrame, keys=("station_id",)) -> DataFrame:
-    """Dense hourly grid of plain means; empty hours are rows of nulls."""
-    means = hourly_means(readings, keys)
-    grid = hour_grid(means.select(*keys, HOUR), keys)
-    return grid.join(means, [*keys, HOUR], "left").select(
-        *keys, F.col(HOUR).alias("datetime"), *MEASURES
+    following = F.lead(HOUR).over(Window.partitionBy(*keys).orderBy(HOUR))
+    hour = F.expr("INTERVAL 1 HOUR")
+    spans = hourly_means(readings, keys).withColumn("_last", F.coalesce(following - hour, F.col(HOUR)))
+    filled = spans.withColumn("datetime", F.explode(F.sequence(HOUR, "_last", hour)))
+    return filled.select(
+        *keys, "datetime", *[F.when(F.col("datetime") == F.col(HOUR), F.col(m)).alias(m) for m in MEASURES]
     )
 
 

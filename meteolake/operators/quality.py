@@ -7,7 +7,7 @@ little data and a station holding a large share of lines is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions import parsing as P
@@ -72,9 +72,7 @@ def duplicate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     of candidate copies and their originals reach the line-by-line shuffle,
     never pairs of files' lines.
     """
-    known = lines.join(files.select("file_id"), "file_id", "left_semi").select(
-        "file_id", "line_no", "line"
-    )
+    known = lines.select("file_id", "line_no", "line")
     h1 = F.xxhash64(F.col("line_no"), F.col("line"))
     h2 = F.hash(F.col("line"), F.col("line_no"))
     prints = known.groupBy("file_id").agg(
@@ -107,14 +105,18 @@ def duplicate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def clock_reason() -> Column:
+    """Why a reading's clock can't be right, from ``datetime``, ``installed_at`` and ``received_at``; else null."""
+    return F.when(F.col("datetime") < F.col("installed_at"), F.lit("before_install")).when(
+        F.col("datetime") > F.col("received_at"), F.lit("future")
+    )
+
+
 def clock_anomalies(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Readings dated before their station's installation or after the line landed."""
     joined = readings.join(registry.select("station_id", "installed_at"), "station_id", "inner")
-    reason = F.when(F.col("datetime") < F.col("installed_at"), F.lit("before_install")).when(
-        F.col("datetime") > F.col("received_at"), F.lit("future")
-    )
     return joined.select(
-        "line_id", "station_id", "file_id", "datetime", "received_at", reason.alias("reason")
+        "line_id", "station_id", "file_id", "datetime", "received_at", clock_reason().alias("reason")
     ).where(F.col("reason").isNotNull())
 
 

@@ -35,7 +35,7 @@ def sensor_forecast(spark: SparkSession, folder: str, out: str) -> DataFrame:
     sinks.write_table(R.coerce_quarantine(classified), os.path.join(out, "quarantine_lines"))
     sinks.write_table(RN.bad_day_reports(tables.rain_reports(spark, folder)), os.path.join(out, "quarantine_reports"))
     rows_path = os.path.join(out, "model_table")
-    sinks.write_table(FT.standardize(SN.split_rows(spark, folder), FT.SENSOR_LOGIT_FEATURES), rows_path)
+    sinks.write_table(SN.model_rows(spark, folder), rows_path)
     rows = spark.read.parquet(rows_path)
     train = rows.where(F.col("split") == FT.TRAIN)
     fit = SN.fit_sensor_logit(rows)

@@ -1,23 +1,17 @@
 """Incremental jobs that keep stored tables current as new files and reports land.
 
-Each batch recomputes only the keys its new input touches, from all input seen
-so far, and replaces just the stored partitions holding those keys:
+Each batch works on its new input only, and on the dates that it touches:
 
 1. new input = the batch minus what the processed-input log already lists;
-2. parse only the new files' lines and store their readings under
-   (date, batch) folders of a readings store, replacing the batch's own folders;
-3. touched keys = the (station, hour) or (station, day) keys of the new input;
-4. recompute those keys from the stored readings of the touched dates only
-   (the date folders are pruned, so the whole history is never reread);
-5. keep the stored rows of the touched partitions that were not recomputed;
-6. checkpoint the new partition contents into the shared checkpoint folder
-   (so the write never reads the files it replaces) and overwrite just those
-   partitions;
-7. append the batch's ids to the processed-input log.
-
-A rerun of a finished batch finds no new input and changes nothing; a rerun
-after a stop before step 7 rewrites the same readings folders, recomputes the
-same keys from the same input and writes the same rows.
+2. parse the new files' lines and store their readings under (date, batch)
+   folders of a readings store, replacing the batch's own folders;
+3. recompute the touched dates in full from the stored readings (other date
+   folders are pruned) and replace those dates of the table;
+4. append the batch's ids to the processed-input log.
+
+A date is always rebuilt from stored input, never from the table it replaces. So
+a batch that stopped anywhere before step 4, even while the table was written, is
+put right by running it again. A rerun of a finished batch changes nothing.
 """
 
 from __future__ import annotations
@@ -33,8 +27,9 @@ from meteolake.operators import hourly as H
 from meteolake.operators import rain as RN
 from meteolake.operators import readings as R
 from meteolake.plans.common import START
-from meteolake.session import checkpoint_dir
-from meteolake.sources import sinks
+from meteolake.plans.ingest import READINGS_TABLE
+from meteolake.session import checkpoint_dir, run_dir
+from meteolake.sources import sinks, tables
 
 FILES_LOG_SCHEMA = StructType([StructField("file_id", LongType(), False)])
 
@@ -50,21 +45,8 @@ def _record(spark: SparkSession, store: str, file_ids: DataFrame) -> None:
     )
 
 
-def _merge(spark: SparkSession, table: str, schema: StructType, fresh: DataFrame, touched: DataFrame,
-           keys, partition_by) -> None:
-    stored = sinks.read_table(spark, table, schema)
-    if stored is None:
-        merged = fresh
-    else:
-        parts = touched.select(*partition_by).distinct()
-        kept = stored.join(parts, list(partition_by), "left_semi").join(touched, list(keys), "left_anti")
-        merged = kept.unionByName(fresh)
-    checkpoint_dir(spark)
-    merged = merged.select(*schema.fieldNames()).checkpoint(eager=True)
-    sinks.overwrite_partitions(merged, table, partition_by, (*partition_by, *keys))
-
-
 READINGS_FOLDER = "readings"
+READINGS_STORE = READINGS_TABLE + ", batch string"
 
 
 def _batch_label(new_files: DataFrame) -> str:
@@ -77,13 +59,10 @@ def _batch_label(new_files: DataFrame) -> str:
 
 
 def _new_lines(spark: SparkSession, store: str, batch_files: DataFrame, lines: DataFrame):
-    """Parse only the batch's unprocessed files and add their readings to the store.
+    """Add the readings of the batch's unprocessed files to the store.
 
-    Returns the new files, their readings, and every stored reading on the UTC
-    dates those readings touch: the store is partitioned by (date, batch), so
-    the recompute reads just those dates, never the whole history. A batch's
-    readings replace its own (date, batch) folders, so a rerun after a failure
-    never stores them twice.
+    Returns the new files and every counted reading on the UTC dates that they
+    touch, or ``None`` twice when no file is new.
     """
     processed = _processed(spark, store)
     checkpoint_dir(spark)
@@ -91,33 +70,31 @@ def _new_lines(spark: SparkSession, store: str, batch_files: DataFrame, lines: D
         batch_files.select("file_id").distinct().join(processed, "file_id", "left_anti").checkpoint(eager=True)
     )
     if new_files.isEmpty():
-        return None, None, None
+        return None, None
     batch = _batch_label(new_files)
     fresh_lines = lines.join(new_files, "file_id", "left_semi")
     parsed = R.since(R.complete(R.coerce_readings(R.classify_lines(fresh_lines))), START)
     readings_path = os.path.join(store, READINGS_FOLDER)
     sinks.overwrite_partitions(
         R.reading_columns(parsed).withColumn("date", F.to_date("datetime")).withColumn("batch", F.lit(batch)),
-        readings_path, ("date", "batch"), ("date", "station_id", "line_id"),
+        readings_path, ("date", "batch"),
     )
-    cols = list(R.READING_COLUMNS)
-    stored = sinks.read_table(spark, readings_path)
-    if stored is None:
-        nothing = R.reading_columns(parsed).where(F.lit(False))
-        return new_files, nothing, nothing
-    new_readings = stored.where(F.col("batch") == batch)
-    # The touched dates are bounded by the calendar, not by the data, and as
-    # literals they prune the store's date folders at planning time.
-    dates = [r["date"] for r in new_readings.select("date").distinct().collect()]
+    stored = spark.read.schema(READINGS_STORE).parquet(readings_path)
     # A stopped batch may have left readings under another label; its lines count
     # only once their files are processed, and then once.
     counted = processed.select("file_id").union(new_files)
-    touched_days = (
-        stored.where(F.col("date").isin(dates) if dates else F.lit(False))
-        .join(counted, "file_id", "left_semi")
-        .dropDuplicates(["line_id"])
-    )
-    return new_files, new_readings.select(*cols), touched_days.select(*cols)
+    touched = _on_dates(stored, stored.where(F.col("batch") == batch)).join(counted, "file_id", "left_semi")
+    return new_files, touched.dropDuplicates(["line_id"]).select(*R.READING_COLUMNS)
+
+
+def _on_dates(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows on the dates of the new ones.
+
+    Dates are bounded by the calendar, not by the data, and as literals they
+    prune the store's date folders at planning time.
+    """
+    dates = [r["date"] for r in new.select("date").distinct().collect()]
+    return stored.where(F.col("date").isin(dates) if dates else F.lit(False))
 
 
 HOURLY_TABLE_SCHEMA = StructType.fromJson(
@@ -146,41 +123,26 @@ DAILY_TABLE_SCHEMA = StructType.fromJson(
 )
 
 
+def _upsert(spark: SparkSession, store: str, batch_files: DataFrame, lines: DataFrame, summary) -> bool:
+    new_files, readings = _new_lines(spark, store, batch_files, lines)
+    if new_files is None:
+        return False
+    sinks.overwrite_partitions(summary(readings), os.path.join(store, "table"), ("date",))
+    _record(spark, store, new_files)
+    return True
+
+
 def upsert_hourly(spark: SparkSession, store: str, batch_files: DataFrame, lines: DataFrame) -> bool:
     """Merge one batch of files into the stored hourly trimmed-mean table.
 
     Returns False when the batch held no unprocessed file.
     """
-    new_files, new_readings, all_readings = _new_lines(spark, store, batch_files, lines)
-    if new_files is None:
-        return False
-    touched = H.with_hour(new_readings).select("station_id", F.col(H.HOUR).alias("datetime")).distinct()
-    touched = touched.withColumn("date", F.to_date("datetime"))
-    scope = H.with_hour(all_readings).join(
-        touched.select("station_id", F.col("datetime").alias(H.HOUR)), ["station_id", H.HOUR], "left_semi"
-    )
-    fresh = H.hourly_trimmed_mean(scope)
-    _merge(spark, os.path.join(store, "table"), HOURLY_TABLE_SCHEMA, fresh, touched.select("station_id", "datetime", "date"),
-           ("station_id", "datetime"), ("date",))
-    _record(spark, store, new_files)
-    return True
+    return _upsert(spark, store, batch_files, lines, H.hourly_trimmed_mean)
 
 
 def upsert_daily(spark: SparkSession, store: str, batch_files: DataFrame, lines: DataFrame) -> bool:
     """Merge one batch of files into the stored daily summary table."""
-    new_files, new_readings, all_readings = _new_lines(spark, store, batch_files, lines)
-    if new_files is None:
-        return False
-    touched = new_readings.select("station_id", F.to_date("datetime").alias("date")).distinct()
-    scope = all_readings.join(
-        touched, (all_readings.station_id == touched.station_id)
-        & (F.to_date(all_readings.datetime) == touched.date), "left_semi"
-    )
-    fresh = D.daily_summary(H.hourly_trimmed_mean(scope))
-    _merge(spark, os.path.join(store, "table"), DAILY_TABLE_SCHEMA, fresh, touched,
-           ("station_id", "date"), ("date",))
-    _record(spark, store, new_files)
-    return True
+    return _upsert(spark, store, batch_files, lines, lambda readings: D.daily_summary(H.hourly_trimmed_mean(readings)))
 
 
 LABEL_TABLE_SCHEMA = StructType.fromJson(
@@ -201,18 +163,16 @@ LABEL_TABLE_SCHEMA = StructType.fromJson(
 def upsert_rain_labels(spark: SparkSession, store: str, reports: DataFrame) -> None:
     """Merge a batch of rain reports into the stored latest-label table.
 
-    The latest report per (station, date) is an associative, idempotent ``max``,
-    so batches may come in any grouping and reruns change nothing.
+    All labels are kept by date beside the table, and touched dates are rebuilt
+    from them. The latest report per station and date is an associative,
+    idempotent ``max``: batches may come in any grouping, and the repeated rows
+    that a rerun stores change nothing.
     """
-    table = os.path.join(store, "table")
-    labels = RN.rain_labels(reports)
-    touched = labels.select("station_id", "date").distinct()
-    stored = sinks.read_table(spark, table, LABEL_TABLE_SCHEMA)
-    candidates = labels.select(*LABEL_TABLE_SCHEMA.fieldNames())
-    if stored is not None:
-        candidates = candidates.unionByName(stored.join(touched, ["station_id", "date"], "left_semi"))
-    fresh = RN.latest_reports(candidates)
-    _merge(spark, table, LABEL_TABLE_SCHEMA, fresh, touched, ("station_id", "date"), ("date",))
+    labels = RN.rain_labels(reports).select(*LABEL_TABLE_SCHEMA.fieldNames())
+    seen_path = os.path.join(store, "labels")
+    labels.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(seen_path)
+    seen = spark.read.schema(LABEL_TABLE_SCHEMA).parquet(seen_path)
+    sinks.overwrite_partitions(RN.latest_reports(_on_dates(seen, labels)), os.path.join(store, "table"), ("date",))
 
 
 def read_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
@@ -222,8 +182,8 @@ def read_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame
     return found.select(*schema.fieldNames())
 
 
-# Jobs as (spark, folder) functions: the landing tables replayed month by month
-# of arrival into a new store.
+# Jobs as (spark, folder) functions: all landed input is one backlog, merged as
+# one batch into a new store.
 
 
 def arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,8 +192,6 @@ def arrivals(spark: SparkSession, folder: str) -> DataFrame:
     A listed file arrives at its upload time; a file known only from its lines
     arrives when its first line landed.
     """
-    from meteolake.sources import tables
-
     files = tables.log_files(spark, folder).select("file_id", "uploaded_at")
     landed = tables.log_lines(spark, folder).groupBy("file_id").agg(F.min("received_at").alias("_first"))
     return files.join(landed, "file_id", "full_outer").select(
@@ -241,41 +199,24 @@ def arrivals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _months(df: DataFrame, col: str) -> list:
-    month = F.date_trunc("month", F.col(col)).alias("_m")
-    return [r["_m"] for r in df.select(month).distinct().orderBy("_m").collect()]
-
-
 def _replay(spark: SparkSession, folder: str, upsert, name: str, schema: StructType) -> DataFrame:
-    from meteolake.session import run_dir
-    from meteolake.sources import tables
-
     store = run_dir(spark, name)
-    files = arrivals(spark, folder)
-    lines = tables.log_lines(spark, folder)
-    for m in _months(files, "arrived_at"):
-        batch = files.where(F.date_trunc("month", "arrived_at") == F.lit(m))
-        upsert(spark, store, batch, lines)
+    upsert(spark, store, arrivals(spark, folder), tables.log_lines(spark, folder))
     return read_store(spark, store, schema)
 
 
 def hourly_trimmed_mean_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored hourly trimmed means kept current month by month of file arrival."""
+    """Stored hourly trimmed means kept current file batch by file batch, here with every landed file."""
     return _replay(spark, folder, upsert_hourly, "hourly-upsert", HOURLY_TABLE_SCHEMA)
 
 
 def daily_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored daily summary kept current month by month of file arrival."""
+    """Stored daily summary kept current file batch by file batch, here with every landed file."""
     return _replay(spark, folder, upsert_daily, "daily-upsert", DAILY_TABLE_SCHEMA)
 
 
 def merge_rain_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Rain reports merged month by month of publication into the latest-label table."""
-    from meteolake.session import run_dir
-    from meteolake.sources import tables
-
+    """Every rain report merged into the latest-label table."""
     store = run_dir(spark, "rain-labels")
-    reports = tables.rain_reports(spark, folder)
-    for m in _months(reports, "published_at"):
-        upsert_rain_labels(spark, store, reports.where(F.date_trunc("month", "published_at") == F.lit(m)))
+    upsert_rain_labels(spark, store, tables.rain_reports(spark, folder))
     return read_store(spark, store, LABEL_TABLE_SCHEMA)

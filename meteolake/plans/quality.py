@@ -10,8 +10,9 @@ from meteolake.operators import readings as R
 from meteolake.operators import series as S
 from meteolake.operators import hourly as H
 from meteolake.plans.common import END, LINES_CTE, START, TRIMMED_CTE, classified_lines, coerce_readings, complete_readings
+from meteolake.session import run_dir
 from meteolake.sources import log_files as LF
-from meteolake.sources import tables
+from meteolake.sources import sinks, tables
 
 
 def validate_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,9 +22,16 @@ def validate_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def strict_parse(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Typed readings of the lines that pass strict validation; failing lines are written to ``quarantine``."""
+    classified = R.classify_lines(lines)
+    sinks.write_table(R.strict_quarantine(classified), quarantine)
+    return R.reading_columns(R.strict_readings(classified))
+
+
 def parse_readings_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed readings of the lines that pass strict validation; missing numbers null."""
-    return R.reading_columns(R.strict_readings(classified_lines(spark, folder)))
+    """Strictly parsed readings, missing numbers null, with failing lines quarantined in a new run folder."""
+    return strict_parse(tables.log_lines(spark, folder), run_dir(spark, "strict-quarantine"))
 
 
 def log_file_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,19 @@ from meteolake.functions import parsing as P
 from meteolake.operators import feed as FD
 from meteolake.operators import rain as RN
 from meteolake.plans.common import FEED_CTE, RAIN_CTE
-from meteolake.sources import tables
+from meteolake.session import run_dir
+from meteolake.sources import sinks, tables
+
+
+def label_reports(reports: DataFrame, quarantine: str) -> DataFrame:
+    """One rain label per report with a readable day; the other reports are written to ``quarantine``."""
+    sinks.write_table(RN.bad_day_reports(reports), quarantine)
+    return RN.rain_labels(reports).select(*RN.LABEL_COLUMNS)
 
 
 def rain_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """One rain label per report with a readable day: 1 when rain is above 0.5 mm."""
-    return RN.rain_labels(tables.rain_reports(spark, folder)).select(*RN.LABEL_COLUMNS)
+    """Rain labels, 1 when rain is above 0.5 mm, with unreadable days quarantined in a new run folder."""
+    return label_reports(tables.rain_reports(spark, folder), run_dir(spark, "rain-quarantine"))
 
 
 def latest_rain_labels(spark: SparkSession, folder: str) -> DataFrame:

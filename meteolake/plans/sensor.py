@@ -40,10 +40,9 @@ def sensor_temporal_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Split model rows with standardised logit features, checkpointed."""
+    """Checkpointed split model rows with standardised logit features; the scaling reads the checkpoint."""
     checkpoint_dir(spark)
-    rows = FT.standardize(split_rows(spark, folder), FT.SENSOR_LOGIT_FEATURES)
-    return rows.checkpoint(eager=True)
+    return FT.standardize(split_rows(spark, folder).checkpoint(eager=True), FT.SENSOR_LOGIT_FEATURES)
 
 
 def sensor_standardized_features(spark: SparkSession, folder: str) -> DataFrame:

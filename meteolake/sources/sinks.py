@@ -14,19 +14,14 @@ LOG_HEADER = "Date,Time,Temperature,Humidity,Pressure"
 CRLF = "\r\n"
 
 
-def write_table(df: DataFrame, path: str, partition_by=(), order_by=()) -> None:
-    """Replace the table at ``path`` with ``df`` as Parquet, partitioned on disk.
+def _balanced(df: DataFrame, partition_by) -> DataFrame:
+    """Bring each folder's rows together; adaptive execution splits a large folder over several tasks."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
-    Rows are range-partitioned on ``order_by`` first (partition columns, then
-    a fine key), so each task writes a few contiguous partition folders and a
-    hot partition is split over several tasks instead of one.
-    """
-    if order_by:
-        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+
+def write_table(df: DataFrame, path: str, partition_by=()) -> None:
+    """Replace the table at ``path`` with ``df`` as Parquet, partitioned on disk; ``df`` is computed once."""
+    _balanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -43,15 +38,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
         raise
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by, order_by=()) -> None:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for.
-
-    Rows are range-partitioned and sorted on ``order_by`` as in :func:`write_table`.
-    """
-    if order_by:
-        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
+    """Replace only the partitions of ``path`` that ``df`` holds rows for."""
     (
-        df.write.mode("overwrite")
+        _balanced(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
