@@ -23,7 +23,7 @@ SPACES = " \t\n\x0b\f\r"
 WINDOW = 3
 MIN_WORDS = 50
 
-# Insults of the English corpus; whole words, any case.
+# Insults of the English corpus; whole words, any case. Most are everyday words too, so the rule judges how dense they are.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_insults")
@@ -45,7 +45,7 @@ RULES = (
     Rule("repeated_lines", 3, "2 * n_dup_lines > n_lines"),
     Rule("shouting", 4, "10 * n_capitals > 3 * word_chars"),
     Rule("odd_word_length", 5, "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
-    Rule("insults", 6, "n_insults > 0"),
+    Rule("insults", 6, "500 * n_insults > n_words"),
 )
 
 # Policies by version. ``base`` is the least that any corpus asks for.

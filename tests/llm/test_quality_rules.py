@@ -50,6 +50,13 @@ def test_policies_keep_clean_rows_whole(spark):
     assert Q.apply_policy(docs.limit(0)).count() == 0
 
 
+def test_insults_are_judged_by_their_density(spark):
+    prose = [f"word{i}" for i in range(20000)]
+    texts = [" ".join([*prose, "trash"]), " ".join(prose[:250] + ["trash"]), " ".join(prose[:10000] + ["trash", "clown"] * 20)]
+    got = Q.ledger(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).filter(Q.passes("v2"))
+    assert [r.doc_id for r in got.collect()] == [0]
+
+
 def test_ablation_counts_sole_rejections(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], SCHEMA)
     rows = Q.ledger(docs).collect()
