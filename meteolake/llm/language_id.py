@@ -4,8 +4,9 @@ For each language, a suffix automaton holds every substring of a bounded sample
 its texts. A text is cut greedily into the longest phrases that the automaton knows.
 The language that needs the fewest bits for its phrases wins.
 
-The sample is SAMPLE_DOCS texts per language, cut to SAMPLE_CHARS characters; every
-text is then parsed whole. Parsing runs in strips of STRIP characters side by side,
+The sample is SAMPLE_DOCS texts per language and SAMPLE_CHARS characters. Each text
+gives an equal share of them, and what short texts leave over goes to longer ones, so
+no long text crowds out the others. Every text is then parsed whole. Parsing runs in strips of STRIP characters side by side,
 so a phrase ends at a strip's end.
 
 Null texts and texts without a letter are ``und``, and so is every text when no label
@@ -25,7 +26,6 @@ from meteolake.sources.tables import read_table
 
 SAMPLE_DOCS = 100
 SAMPLE_CHARS = 20_000
-LONGEST_SAMPLE = 20_000  # longer texts are no part of the sample
 SYMBOLS = 96  # the most frequent letters; rarer ones share a symbol
 STRIP = 512
 BATCH_CHARS = 1 << 20
@@ -137,15 +137,26 @@ class Parser:
         return out
 
 
+def even_sample(texts: list[str]) -> str:
+    """SAMPLE_CHARS characters of the texts, or all if they have fewer, in equal shares as far as their lengths allow."""
+    shares, left = {}, SAMPLE_CHARS - len(texts)
+    for k, i in enumerate(sorted(range(len(texts)), key=lambda i: len(texts[i]))):
+        shares[i] = min(len(texts[i]), left // (len(texts) - k))
+        left -= shares[i]
+    return " ".join(text[: shares[i]] for i, text in enumerate(texts))
+
+
 def learn(labelled: DataFrame) -> Parser:
     """A parser from labelled rows (text, lang); the sample is the same whatever order the rows come in."""
-    usable = labelled.filter(F.col("lang").isNotNull() & F.length("text").between(1, LONGEST_SAMPLE)).select("lang", "text")
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}")).select("lang", "text")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     sample = usable.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_DOCS)
     texts: dict[str, list[str]] = {}
-    for r in sample.orderBy("lang", "place").collect():  # SAMPLE_DOCS short texts per language
+    # Runs without letters count as one space, so they use up no one's share.
+    cut = F.substring(F.regexp_replace("text", "\\P{L}+", " "), 1, SAMPLE_CHARS)
+    for r in sample.select("lang", "place", cut.alias("text")).orderBy("lang", "place").collect():
         texts.setdefault(r.lang, []).append(r.text)
-    return Parser({k: " ".join(v) for k, v in texts.items() if LETTER.search("".join(v))})
+    return Parser({k: even_sample(v) for k, v in texts.items()})
 
 
 def with_language(docs: DataFrame, parser: Parser) -> DataFrame:

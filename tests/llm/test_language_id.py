@@ -33,7 +33,16 @@ def test_odd_rows(spark):
     rows = [(1, None, "en"), (2, "", None), (3, "12 - !", "en"), (4, "the rain " * 3000, "en"), (5, "the rain", None), (5, "the rain", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = sorted((r.doc_id, r.language.name) for r in I.identify(docs, F.lit(False)).collect())
-    assert got == [(1, "und"), (2, "und"), (3, "und"), (4, "und"), (5, "und"), (5, "und")]
+    assert got == [(1, "und"), (2, "und"), (3, "und"), (4, "en"), (5, "en"), (5, "en")]
     named = sorted((r.doc_id, r.language.name) for r in I.identify(docs.withColumn("lang", F.lit("en")), F.lit(False)).collect())
     assert named == [(1, "und"), (2, "und"), (3, "und"), (4, "en"), (5, "en"), (5, "en")]
     assert I.identify(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_long_texts_teach_their_language_beside_short_ones(spark):
+    german = "der regen und der wind und der fluss "
+    rows = [(1, "12 - " * 9000 + german * 3000, "de"), (2, "the rain and the wind and the river", "en"), (3, german, None), (4, "the wind", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted((r.doc_id, r.language.name) for r in I.identify(docs, F.lit(False)).collect()) == [(1, "de"), (2, "en"), (3, "de"), (4, "en")]
+    shared = I.even_sample(["a" * 90_000, "b" * 10, "c" * 90_000])
+    assert len(shared) <= I.SAMPLE_CHARS and shared.count("b") == 10 and abs(shared.count("a") - shared.count("c")) <= 1
