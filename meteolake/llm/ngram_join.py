@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.llm.components import connected_components
+from meteolake.llm.identity import numbered
 from meteolake.llm.storage import stored
 from meteolake.llm.words import mixed, shingle_hashes, word_hashes
 from meteolake.sources.tables import read_table
@@ -242,6 +243,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copy_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Corpus stage: keep the first document of each group under 80 % similarity of five-word shingles."""
-    first = link_classes(docs, 5, 80).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Corpus stage: keep the first document of each group under 80 % similarity of five-word shingles.
+
+    Rows without a ``doc_id`` all stay. Different texts under one ``doc_id`` are
+    documents of their own; only rows that repeat the text too are dropped.
+    """
+    known = numbered(docs.filter(F.col("doc_id").isNotNull()), "__doc")
+    linked = link_classes(known.select(F.col("__doc").alias("doc_id"), "text"), 5, 80)
+    first = linked.filter("doc_id = component_id").select(F.col("doc_id").alias("__doc")).distinct()
+    kept = known.join(first, "__doc", "left_semi").dropDuplicates(["__doc"]).select(docs.columns)
+    return kept.union(docs.filter(F.col("doc_id").isNull()))

@@ -30,6 +30,7 @@ MAX_COPIES = 6  # pieces of one length in a combination; one of another length m
 SWEEPS = 60
 ROWS_PER_BUCKET = 20_000
 BATCH = 256
+NO_ID = -(1 << 63)  # stands for a missing id where a column of numbers can't hold nulls
 
 LOTS = "doc_id long, doc_tokens long, start long, length int, copies long, crcs array<long>, ids binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -174,4 +175,5 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Corpus stage: pack what the earlier stages kept."""
-    return pack(docs, vocabulary_file("byte_bpe_50k.json"))
+    known = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
+    return pack(known, vocabulary_file("byte_bpe_50k.json")).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

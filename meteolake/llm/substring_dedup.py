@@ -26,6 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.llm.identity import numbered
 from meteolake.llm.words import shingle_hashes, word_hashes
 from meteolake.sources.tables import read_table
 
@@ -157,6 +158,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passage_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Corpus stage: cut repeated passages; texts without any keep their layout."""
+    """Corpus stage: cut repeated passages; texts without any keep their layout.
+
+    Rows without a ``doc_id`` and different texts under one are documents of their own.
+    """
     cut = F.when(F.col("kept.n_removed") > 0, F.col("kept.text")).otherwise(F.col("text"))
-    return with_kept_words(docs).withColumn("text", cut).select(docs.columns)
+    marked = numbered(docs, "__number").withColumnRenamed("doc_id", "__id").withColumnRenamed("__number", "doc_id")
+    whole = with_kept_words(marked).withColumn("text", cut)
+    return whole.drop("doc_id").withColumnRenamed("__id", "doc_id").select(docs.columns)

@@ -53,6 +53,13 @@ def test_components_match_all_pairs(spark, monkeypatch, size, percent):
     assert got == expected(rows, size, percent)
 
 
+def test_stage_keeps_texts_without_an_id_or_with_a_shared_one(spark):
+    rows = [(0, "a b c"), (1, "a b c"), (1, "d e f"), (1, "d e f"), (2, "g h i"), (2, "j k l"), (3, "m n o"), (4, "M n o"), (None, "p q r"), (None, "s t u"), (None, None)]
+    out = N.near_copy_stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in out if r.text) == ["a b c", "d e f", "g h i", "j k l", "m n o", "p q r", "s t u"]
+    assert sum(r.doc_id is None for r in out) == 3
+
+
 def test_stage_keeps_one_row_of_each_group(spark):
     docs = spark.createDataFrame([(1, "a b c", 5), (1, "a b c", 5), (2, "A b c", 6), (3, None, 7), (4, None, 7)], "doc_id long, text string, key int")
     out = N.near_copy_stage(spark, docs, "")

@@ -7,7 +7,7 @@ from collections import defaultdict
 from tokenizers import Tokenizer
 
 from meteolake.llm.byte_bpe import vocabulary_file
-from meteolake.llm.packing import END_ID, pack
+from meteolake.llm.packing import END_ID, pack, packing_stage
 
 
 def check(spark, rows, window):
@@ -57,3 +57,9 @@ def test_one_length_that_no_combination_fills(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack(docs, vocabulary_file("byte_bpe_50k.json")).count() == 0
+
+
+def test_stage_keeps_missing_ids_apart_from_large_ones(spark):
+    big = (1 << 60) + 1
+    docs = spark.createDataFrame([(big, "a"), (None, "b"), (None, "c")], "doc_id long, text string").coalesce(1)
+    assert sorted(str(r.doc_id) for r in packing_stage(spark, docs, "").collect()) == [str(big), "None", "None"]

@@ -49,3 +49,12 @@ def test_stage_keeps_columns_and_repeated_rows(spark):
     assert out.columns == docs.columns
     assert sorted(map(tuple, out.collect())) == [(1, line, 5), (1, line, 5), (2, "new end", 6), (3, "a\nb", 7)]
     assert S.passage_stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_stage_cuts_each_text_under_a_shared_or_missing_id_by_itself(spark):
+    big = (1 << 60) + 1
+    line, other = (" ".join(f"{c}{i}" for i in range(20)) for c in "wv")
+    rows = [(big, line), (7, f"{other} one"), (7, "two"), (None, "three"), (None, f"four {line} five")]
+    out = S.passage_stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {(r.doc_id, r.text) for r in out} >= {(7, f"{other} one"), (7, "two"), (None, "three")}
+    assert len(out) == 5 and " ".join(r.text for r in out).count(line) == 1
