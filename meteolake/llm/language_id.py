@@ -148,13 +148,16 @@ def even_sample(texts: list[str]) -> str:
 
 def learn(labelled: DataFrame) -> Parser:
     """A parser from labelled rows (text, lang); the sample is the same whatever order the rows come in."""
-    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}")).select("lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = usable.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_DOCS)
-    texts: dict[str, list[str]] = {}
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}")).select("lang", "text", F.xxhash64("text").alias("hash"))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    places = usable.select("lang", "hash").distinct().withColumn("place", order).filter(F.col("place") <= SAMPLE_DOCS)
     # Runs without letters count as one space, so they use up no one's share.
     cut = F.substring(F.regexp_replace("text", "\\P{L}+", " "), 1, SAMPLE_CHARS)
-    for r in sample.select("lang", "place", cut.alias("text")).orderBy("lang", "place").collect():
+    # SAMPLE_DOCS places per language are few enough for every task, and no text has to travel to find its own.
+    chosen = usable.join(F.broadcast(places), ["lang", "hash"]).select("lang", "place", cut.alias("text"))
+    sample = chosen.dropDuplicates(["lang", "place"])  # copies of a text share its place
+    texts: dict[str, list[str]] = {}
+    for r in sample.orderBy("lang", "place").collect():
         texts.setdefault(r.lang, []).append(r.text)
     return Parser({k: even_sample(v) for k, v in texts.items()})
 

@@ -46,3 +46,10 @@ def test_long_texts_teach_their_language_beside_short_ones(spark):
     assert sorted((r.doc_id, r.language.name) for r in I.identify(docs, F.lit(False)).collect()) == [(1, "de"), (2, "en"), (3, "de"), (4, "en")]
     shared = I.even_sample(["a" * 90_000, "b" * 10, "c" * 90_000])
     assert len(shared) <= I.SAMPLE_CHARS and shared.count("b") == 10 and abs(shared.count("a") - shared.count("c")) <= 1
+
+
+def test_copies_of_a_text_count_once_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(I, "Parser", dict)
+    texts = ["rain", "wind", "river"]
+    docs = spark.createDataFrame([(t, "en") for t in texts for _ in range(I.SAMPLE_DOCS)], "text string, lang string")
+    assert sorted(I.learn(docs)["en"].split()) == sorted(texts)
