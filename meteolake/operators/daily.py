@@ -76,3 +76,35 @@ def drift_trend(comparison: DataFrame, keys=("station_id",)) -> DataFrame:
         F.avg("p_gap").alias("mean_p_gap"),
         (F.regr_slope("p_gap", day) * 7).alias("p_drift_per_week"),
     )
+
+
+MIN_PART = 7  # days on either side of a step
+SHARE_TOLERANCE = 1e-9
+
+
+def drift_onset(comparison: DataFrame, keys=("station_id",)) -> DataFrame:
+    """Per key and measure: the day on which the sensor-minus-feed gap most clearly stepped to another level.
+
+    Every split into two parts of a week or more is tried. ``share`` is how much of the
+    gaps' squared deviation is gone once each part has its own mean; running sums of
+    the centred gaps give it for all splits at once. Of equal shares the earliest split
+    counts. A series without any variation has no row. A key holds one row per day, so
+    its windows stay small.
+    """
+    long = comparison.select(*keys, "date", F.inline(F.array(
+        F.struct(F.lit("temp").alias("measure"), F.col("t_diff").alias("gap")), F.struct(F.lit("pressure").alias("measure"), F.col("p_gap").alias("gap")))))
+    whole = Window.partitionBy(*keys, "measure")
+    order = whole.orderBy("date")
+    series = long.where(F.col("gap").isNotNull()).select(
+        "*", F.avg("gap").over(whole).alias("_mean"), F.count(F.lit(1)).over(whole).alias("_n"), F.row_number().over(order).alias("_i"),
+        F.lead("date").over(order).alias("onset"), (F.max("gap").over(whole) - F.min("gap").over(whole)).alias("_span"))
+    gap, i, rest = F.col("gap") - F.col("_mean"), F.col("_i"), F.col("_n") - F.col("_i")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = series.where(F.col("_span") > SHARE_TOLERANCE).select("*", F.sum(gap).over(running).alias("_sum"), F.sum(gap * gap).over(whole).alias("_total"))
+    share = F.col("_sum") * F.col("_sum") * F.col("_n") / (i * rest) / F.col("_total")
+    splits = summed.where((i >= MIN_PART) & (rest >= MIN_PART)).select(
+        *keys, "measure", "onset", (F.col("_mean") + F.col("_sum") / i).alias("mean_before"), (F.col("_mean") - F.col("_sum") / rest).alias("mean_after"),
+        share.alias("share"))
+    best = splits.withColumn("_best", F.max("share").over(whole)).where(F.col("share") >= F.col("_best") - SHARE_TOLERANCE)
+    first = F.min(F.struct("onset", "mean_before", "mean_after", "share")).alias("_first")
+    return best.groupBy(*keys, "measure").agg(first).select(*keys, "measure", "_first.*")

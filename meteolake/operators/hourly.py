@@ -2,9 +2,9 @@
 
 The trimmed hourly mean drops the hottest and the coldest reading of each
 station hour (ties go to the smallest ``line_id``; when every temperature is
-equal one reading goes) and averages what is left. The extremes are window
-aggregates over the station hour, and the mean groups by the same keys, so
-readings are shuffled once and a station with many rows spreads over its hours.
+equal one reading goes) and averages what is left. Tasks reduce their readings to
+one partial result per station hour before anything is shuffled, and a station with
+many rows spreads over its hours.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteolake.operators.hour_parts import HOUR, hour_parts, trimmed_means
 from meteolake.operators.readings import MEASURES
 
 MIN_READINGS = 3
-HOUR = "hour_start"
 HOURLY_COLUMNS = ("station_id", "datetime", "date", "hour", "temp", "humid", "pressure")
 
 
@@ -48,14 +48,17 @@ def hour_stats(readings: DataFrame, keys=("station_id",)) -> DataFrame:
 def hourly_trimmed_mean(readings: DataFrame, keys=("station_id",), min_readings: int = MIN_READINGS) -> DataFrame:
     """Trimmed hourly means of readings (``datetime`` plus the three measures).
 
-    The surviving readings themselves are averaged, so no corrupt extreme can
-    leave rounding errors behind. Pass complete readings for the coerce rules, or
-    strict readings with nulls kept for the strict rules: a measure's mean then
-    skips its nulls, and an hour with any null mean gives no row.
+    Sums are exact, so no corrupt extreme can leave rounding errors behind. Pass
+    complete readings for the coerce rules, or strict readings with nulls kept for
+    the strict rules: a measure's mean then skips its nulls, and an hour with any
+    null mean gives no row.
     """
-    kept = trimmed_readings(readings, keys, min_readings)
-    means = kept.groupBy(*keys, HOUR).agg(*[F.avg(m).alias(m) for m in MEASURES])
-    return means.na.drop("any", subset=list(MEASURES)).select(
+    return hourly_columns(trimmed_means(hour_parts(with_hour(readings), keys), keys, min_readings), keys)
+
+
+def hourly_columns(hours: DataFrame, keys=("station_id",)) -> DataFrame:
+    """Hours named by ``hour_start`` with their date and hour of the day."""
+    return hours.select(
         *keys,
         F.col(HOUR).alias("datetime"),
         F.to_date(F.col(HOUR)).alias("date"),

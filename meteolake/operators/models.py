@@ -94,7 +94,7 @@ def fit_logit(train: DataFrame, features, terms, label: str = "target") -> Logit
         n_obs = int(summary.numInstances)
     except Exception as err:
         n_obs = train.count()
-        if n_obs and not re.search("singular|positive definite", str(err), re.IGNORECASE):
+        if n_obs and not re.search("singular|positive definite|no std. error", str(err), re.IGNORECASE):
             raise  # only a singular system, as under separation, is a fit that did not converge
         coefs = [float("nan")] * len(names)
         errs = [float("nan")] * len(names)
@@ -107,6 +107,37 @@ def fit_logit(train: DataFrame, features, terms, label: str = "target") -> Logit
                     converged, {"iterations": iters})
 
 
+# Below this mean curvature a logit's optimum can't be told from a flat direction.
+LEAST_CURVATURE = 1e-10
+
+
+def has_unique_optimum(train: DataFrame, features, fit: LogitFit, label: str = "target") -> bool:
+    """Whether the likelihood has one finite maximum, which a fit has come close to.
+
+    Separated or linearly dependent data have none, yet a solver may stop at some large
+    coefficients. The logistic loss is self-concordant: where its slope at a point is
+    small against its curvature there, it has exactly one minimum, close by (Bach 2010,
+    "Self-concordant analysis for logistic regression"). Without a minimum, no point
+    passes. Slope and curvature are sums over the rows, taken in one pass.
+    """
+    if not all(math.isfinite(c) for c in fit.coef.values()):
+        return False
+    x = [F.lit(1.0), *map(F.col, features)]
+    k = len(x)
+    p = fit.probability(features)
+    norm = sum((c * c for c in x[1:]), F.lit(1.0))
+    slopes = [F.sum((F.col(label) - p) * c) for c in x]
+    curves = [F.sum(p * (1 - p) * x[i] * x[j]) for i in range(k) for j in range(i, k)]
+    n, largest, *sums = train.agg(F.count(F.lit(1)), F.max(norm), *slopes, *curves).first()
+    if not n:
+        return False
+    slope, curve = np.array(sums[:k]), np.zeros((k, k))
+    curve[np.triu_indices(k)] = sums[k:]
+    curve = curve + np.triu(curve, 1).T
+    least = float(np.linalg.eigvalsh(curve)[0])
+    return least > LEAST_CURVATURE * n and float(slope @ np.linalg.solve(curve, slope)) <= least / (4 * largest)
+
+
 def coefficient_rows(spark: SparkSession, fit: LogitFit) -> DataFrame:
     """One row per term: estimate, standard error, z, two-sided p and 95% interval."""
     rows = []

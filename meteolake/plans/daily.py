@@ -52,6 +52,11 @@ def station_drift_trend(spark: SparkSession, folder: str) -> DataFrame:
     return D.drift_trend(sensor_vs_station_daily(spark, folder))
 
 
+def drift_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and measure, the day its sensors most clearly stepped away from the official feed."""
+    return D.drift_onset(sensor_vs_station_daily(spark, folder))
+
+
 # Reference SQL (DuckDB) stating what each daily job returns.
 DAILY_SUMMARY_SQL = "WITH " + TRIMMED_CTE + "\nSELECT * FROM daily"
 
@@ -80,3 +85,29 @@ SELECT station_id, count(*) AS n_days, min(date) AS first_date, max(date) AS las
        avg(p_gap) AS mean_p_gap,
        regr_slope(p_gap, CAST(date - DATE '1970-01-01' AS DOUBLE)) * 7 AS p_drift_per_week
 FROM cmp GROUP BY station_id"""
+
+
+# Every split of a station's gaps is measured by the variances of its two parts.
+DRIFT_ONSET_SQL = "WITH " + TRIMMED_CTE + "," + FEED_CTE + """,
+cmp AS (
+  SELECT d.station_id, d.date, d.tmean - f.tavg AS t_diff, d.pmean - f.pres AS p_gap
+  FROM daily d JOIN feed_days f ON f.station_id = d.station_id AND f.date = d.date
+),
+gaps AS (
+  SELECT station_id, 'temp' AS measure, date, t_diff AS gap FROM cmp WHERE t_diff IS NOT NULL
+  UNION ALL SELECT station_id, 'pressure', date, p_gap FROM cmp WHERE p_gap IS NOT NULL
+),
+splits AS (
+  SELECT a.station_id, a.measure, b.date AS onset,
+         avg(a.gap) FILTER (WHERE a.date < b.date) AS mean_before, avg(a.gap) FILTER (WHERE a.date >= b.date) AS mean_after,
+         1 - (count(*) FILTER (WHERE a.date < b.date) * var_pop(a.gap) FILTER (WHERE a.date < b.date)
+              + count(*) FILTER (WHERE a.date >= b.date) * var_pop(a.gap) FILTER (WHERE a.date >= b.date))
+             / (count(*) * var_pop(a.gap)) AS share
+  FROM gaps a JOIN gaps b ON b.station_id = a.station_id AND b.measure = a.measure
+  GROUP BY a.station_id, a.measure, b.date
+  HAVING count(*) FILTER (WHERE a.date < b.date) >= 7 AND count(*) FILTER (WHERE a.date >= b.date) >= 7
+         AND max(a.gap) - min(a.gap) > 1e-9
+),
+best AS (SELECT *, max(share) OVER (PARTITION BY station_id, measure) AS top FROM splits)
+SELECT station_id, measure, onset, mean_before, mean_after, share
+FROM best WHERE share >= top - 1e-9 QUALIFY row_number() OVER (PARTITION BY station_id, measure ORDER BY onset) = 1"""
