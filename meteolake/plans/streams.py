@@ -32,7 +32,7 @@ def stream_hourly_trimmed_mean(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "stream-hourly")
     out, ck = SR.sink_path(base, "hourly")
     SR.run_to_parquet(SR.hourly_stream(_source(spark, folder), START), out, ck)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop(SR.BATCH_COLUMN)
 
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,4 +40,4 @@ def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "stream-daily")
     out, ck = SR.sink_path(base, "daily")
     SR.run_to_parquet(SR.daily_stream(_source(spark, folder), START), out, ck)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop(SR.BATCH_COLUMN)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -36,3 +36,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a stored job, under the checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "meteolake-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+class Folders:
+    """Tables written in this run, which alone it may remove once they are spent."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.written: set[str] = set()
+
+    def write(self, df: DataFrame, path: str) -> None:
+        df.write.mode("overwrite").parquet(path)
+        self.written.add(path)
+
+    def remove(self, path: str) -> None:
+        """Delete a folder if this object wrote it; others are left alone."""
+        if path in self.written:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self.written.remove(path)

@@ -1,216 +1,99 @@
 """Streaming hourly and daily roll-ups that emit each hour or day once, when final.
 
-Readings are keyed by (station, hour) or (station, day) and folded into a
-small fixed-size state: count, sums and the current hottest and coldest
-reading, per hour. Time runs on arrival: the watermark follows ``received_at``,
-and a key is emitted by an event-time timeout once the watermark passes the
-key's end plus the allowed lateness. Readings arriving later than that are
-left out before they reach the state, so an emitted key can never change or
-appear twice, and the result does not depend on batch boundaries. The state
-is checkpointed with the query, so a restart resumes without loss or repeats.
+Spark reduces every micro-batch to one partial result per station hour and merges it
+with those of the hours still open. Time runs on arrival: the watermark is the latest
+``received_at`` so far, and an hour or day is closed once that passes its end plus the
+allowed lateness. Readings arriving later than that are left out, so a closed one can
+never change or appear twice, and the result does not depend on batch boundaries.
+
+The open hours of each batch and its output lie in folders named after the batch. A
+batch that is replayed after a restart reads the same open hours and rewrites its own
+folders, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from meteolake.operators import readings as R
-from meteolake.operators.hourly import MIN_READINGS
+from meteolake.operators.daily import daily_summary
+from meteolake.operators.hour_parts import HOUR, hour_parts, merged_parts, trimmed_means
+from meteolake.operators.hourly import hourly_columns, with_hour
+from meteolake.session import Folders
 
 LATENESS_MS = 6 * 3600 * 1000
 HOUR_MS = 3600 * 1000
 DAY_MS = 24 * HOUR_MS
+BATCH_COLUMN = "batch_id"
+BEGINNING = -(1 << 62)  # the watermark before any line has arrived
 
-_ACC = ("n", "st", "sh", "sp", "ht", "hk", "hh", "hp", "ct", "ck", "ch", "cp")
-_ACC_TYPES = ("long", "double", "double", "double", "double", "long", "double", "double",
-              "double", "long", "double", "double")
-HOUR_STATE = ", ".join(f"{a} {t}" for a, t in zip(_ACC, _ACC_TYPES))
-DAY_STATE = ", ".join(f"{a} array<{t}>" for a, t in zip(_ACC, _ACC_TYPES))
-HOUR_OUT = "station_id long, hour_ms long, temp double, humid double, pressure double"
-DAY_OUT = ("station_id long, day long, tmean double, hmean double, pmean double, "
-           "pmax double, pmin double, pvar double")
-
-
-def _fold(acc: list | None, pdf: pd.DataFrame) -> list:
-    """Fold readings into [n, sums of the others, hottest, coldest]; ties go to the smaller line_id.
-
-    The sums never hold the current extremes, so nothing has to be subtracted later.
-    """
-    rows = pdf[["temp", "line_id", "humid", "pressure"]].to_numpy(object).tolist()
-    n, sums = len(rows), [0.0, 0.0, 0.0]
-    if acc is not None:
-        n, sums = n + int(acc[0]), list(acc[1:4])
-        rows += [list(acc[4:8])] if acc[5] == acc[9] else [list(acc[4:8]), list(acc[8:12])]
-    hot = min(rows, key=lambda r: (-r[0], r[1]))
-    cold = min(rows, key=lambda r: (r[0], r[1]))
-    for row in rows:
-        if row is not hot and row is not cold:
-            sums = [total + row[i] for total, i in zip(sums, (0, 2, 3))]
-    extremes = [v for t, k, h, p in (hot, cold) for v in (float(t), int(k), float(h), float(p))]
-    return [n, *map(float, sums), *extremes]
-
-
-def _trimmed(acc) -> tuple | None:
-    """Trimmed means (temp, humid, pressure) of a folded hour, or None under the minimum."""
-    n, sums, same = acc[0], acc[1:4], acc[5] == acc[9]
-    if n < MIN_READINGS:
-        return None
-    return tuple(total / (n - (1 if same else 2)) for total in sums)
-
-
-def _prepare(lines: DataFrame, start, unit_ms: int) -> DataFrame:
-    """Complete coerce readings from ``start`` with their key bucket and deadline.
-
-    The watermark is set on the landed lines themselves, before any filter, so
-    it follows the arrival of every line, not only of on-time readings.
-    """
-    landed = lines.withWatermark("received_at", "0 seconds")
-    readings = R.since(R.complete(R.coerce_readings(R.classify_lines(landed))), start)
-    ms = F.unix_millis("datetime")
-    bucket = F.floor(ms / unit_ms).cast("long")
-    staged = readings.select(
-        "station_id", "line_id", "datetime", "received_at", *R.MEASURES, bucket.alias("_bucket")
-    ).withColumn("_deadline_ms", (F.col("_bucket") + 1) * unit_ms + LATENESS_MS)
-    return staged.where(F.unix_millis("received_at") <= F.col("_deadline_ms"))
-
-
-EMITTED = -1
-
-
-def _empty_day() -> list:
-    return [[0 if i in (0, 5, 9) else 0.0 for _ in range(24)] for i in range(len(_ACC))]
-
-
-def _fold_hours(arrays: list, pdfs, skip_emitted: bool) -> bool:
-    """Fold each batch's readings into the day's 24 hourly accumulators."""
-    touched = False
-    for pdf in pdfs:
-        if not len(pdf):
-            continue
-        touched = True
-        for h, part in pdf.groupby("hour_of_day"):
-            h = int(h)
-            if skip_emitted and arrays[0][h] == EMITTED:
-                continue
-            acc = [a[h] for a in arrays] if arrays[0][h] > 0 else None
-            for a, v in zip(arrays, _fold(acc, part)):
-                a[h] = v
-    return touched
-
-
-def _hours_step(key, pdfs, state):
-    # State per (station, day): 24 hourly accumulators. Each hour is emitted
-    # once the watermark passes its own deadline, in a data call or a timeout
-    # call alike, and is then marked emitted; the state goes when the day's
-    # last hour is past its deadline.
-    station_id, day = key
-    arrays = [list(a) for a in state.get] if state.exists else _empty_day()
-    _fold_hours(arrays, pdfs, skip_emitted=True)
-    wm = state.getCurrentWatermarkMs()
-    start = day * DAY_MS
-    rows = []
-    for h in range(24):
-        deadline = start + (h + 1) * HOUR_MS + LATENESS_MS
-        if arrays[0][h] > 0 and deadline + 1 < wm:
-            means = _trimmed([a[h] for a in arrays])
-            if means is not None:
-                rows.append((station_id, start + h * HOUR_MS, *means))
-            arrays[0][h] = EMITTED
-    pending = [start + (h + 1) * HOUR_MS + LATENESS_MS for h in range(24) if arrays[0][h] > 0]
-    day_deadline = start + DAY_MS + LATENESS_MS
-    if not pending and day_deadline + 1 < wm:
-        state.remove()
-    else:
-        state.update(tuple(arrays))
-        state.setTimeoutTimestamp(int(min(pending) if pending else day_deadline) + 1)
-    if rows:
-        yield pd.DataFrame(rows, columns=["station_id", "hour_ms", "temp", "humid", "pressure"])
-
-
-def hourly_stream(lines: DataFrame, start) -> DataFrame:
-    """Trimmed hourly means, each station hour emitted once when it is closed.
-
-    State is kept per station and day (24 hourly accumulators) rather than per
-    hour, so each micro-batch makes one Python state call per station day.
-    """
-    staged = _prepare(lines, start, HOUR_MS).select(
-        "station_id",
-        F.floor(F.col("_bucket") / 24).cast("long").alias("day"),
-        F.hour("datetime").alias("hour_of_day"),
-        "line_id", "received_at", *R.MEASURES,
-    )
-    out = staged.groupBy("station_id", "day").applyInPandasWithState(
-        _hours_step, HOUR_OUT, DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    ts = F.timestamp_millis("hour_ms")
-    return out.select(
-        "station_id", ts.alias("datetime"), F.to_date(ts).alias("date"), F.hour(ts).alias("hour"),
-        *R.MEASURES,
-    )
-
-
-def _day_step(key, pdfs, state):
-    station_id, day = key
-    if state.hasTimedOut:
-        arrays = [list(a) for a in state.get]
-        state.remove()
-        hours = []
-        for h in range(24):
-            acc = [a[h] for a in arrays]
-            if acc[0] and acc[0] > 0:
-                means = _trimmed(acc)
-                if means is not None:
-                    hours.append(means)
-        if hours:
-            h = np.array(hours)
-            yield pd.DataFrame({
-                "station_id": [station_id], "day": [day],
-                "tmean": [h[:, 0].mean()], "hmean": [h[:, 1].mean()], "pmean": [h[:, 2].mean()],
-                "pmax": [h[:, 2].max()], "pmin": [h[:, 2].min()], "pvar": [h[:, 2].max() - h[:, 2].min()],
-            })
-        return
-    arrays = [list(a) for a in state.get] if state.exists else _empty_day()
-    touched = _fold_hours(arrays, pdfs, skip_emitted=False)
-    if touched or state.exists:
-        state.update(tuple(arrays))
-        state.setTimeoutTimestamp(int((day + 1) * DAY_MS + LATENESS_MS + 1))
-
-
-def daily_stream(lines: DataFrame, start) -> DataFrame:
+
+@dataclass
+class Rollup:
+    """A stream of landed lines and what becomes of the hours that close together."""
+
+    lines: DataFrame
+    start: str
+    unit_ms: int
+    finish: Callable[[DataFrame], DataFrame]
+
+    def deadline(self, time: Column) -> Column:
+        """Latest arrival, in milliseconds, that still counts for the hour or day of a time."""
+        return (F.floor(F.unix_millis(time) / self.unit_ms) + 1) * self.unit_ms + LATENESS_MS
+
+
+def hourly_stream(lines: DataFrame, start) -> Rollup:
+    """Trimmed hourly means, each station hour emitted once when it is closed."""
+    return Rollup(lines, start, HOUR_MS, lambda parts: hourly_columns(trimmed_means(parts)))
+
+
+def daily_stream(lines: DataFrame, start) -> Rollup:
     """The daily summary, each station day emitted once when it is closed."""
-    staged = _prepare(lines, start, DAY_MS).select(
-        "station_id", F.col("_bucket").alias("day"),
-        F.hour("datetime").alias("hour_of_day"),
-        "line_id", "received_at", *R.MEASURES,
-    )
-    out = staged.groupBy("station_id", "day").applyInPandasWithState(
-        _day_step, DAY_OUT, DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return out.select(
-        "station_id", F.date_from_unix_date("day").alias("date"),
-        "tmean", "hmean", "pmean", "pmax", "pmin", "pvar",
-    )
-
-
-def start_to_parquet(df: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append a stream of closed keys to a Parquet table, exactly once via the checkpoint."""
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", out).option(
-        "checkpointLocation", checkpoint
-    )
+    return Rollup(lines, start, DAY_MS, lambda parts: daily_summary(hourly_columns(trimmed_means(parts))))
+
+
+def start_to_parquet(rollup: Rollup, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append closed hours or days to a Parquet table, each exactly once."""
+    folders = Folders(rollup.lines.sparkSession)
+    open_at = lambda batch: os.path.join(checkpoint, "open-hours", str(batch))
+    arrived_at = lambda batch: os.path.join(checkpoint, "arrived", str(batch))
+
+    def is_open(watermark: int) -> Column:
+        return rollup.deadline(F.col(HOUR)) + 1 >= watermark
+
+    def write_batch(lines: DataFrame, batch: int) -> None:
+        spark = lines.sparkSession
+        before = spark.read.parquet(arrived_at(batch - 1)).first().watermark if batch else BEGINNING
+        arrived = Observation()
+        lines = lines.observe(arrived, F.max(F.unix_millis("received_at")).alias("latest"))
+        readings = with_hour(R.since(R.complete(R.coerce_readings(R.classify_lines(lines))), rollup.start))
+        on_time = readings.where((F.unix_millis("received_at") <= rollup.deadline(F.col("datetime"))) & is_open(before))
+        parts = hour_parts(on_time)
+        if batch:
+            earlier = spark.read.schema(parts.schema).parquet(open_at(batch - 1)).where(is_open(before))
+            parts = merged_parts(parts.unionByName(earlier))
+        folders.write(parts, open_at(batch))
+        watermark = max(before, BEGINNING if arrived.get["latest"] is None else arrived.get["latest"])
+        folders.write(spark.createDataFrame([(watermark,)], "watermark long"), arrived_at(batch))
+        closed = spark.read.schema(parts.schema).parquet(open_at(batch)).where(~is_open(watermark))
+        rollup.finish(closed).write.mode("overwrite").parquet(os.path.join(out, f"{BATCH_COLUMN}={batch}"))
+        # A replay needs the open hours of the batch before; older ones are spent.
+        folders.remove(open_at(batch - 2))
+
+    writer = rollup.lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_to_parquet(df: DataFrame, out: str, checkpoint: str) -> None:
+def run_to_parquet(rollup: Rollup, out: str, checkpoint: str) -> None:
     """Process everything available now, then stop."""
-    q = start_to_parquet(df, out, checkpoint)
+    q = start_to_parquet(rollup, out, checkpoint)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteolake.operators import hourly as H
 from meteolake.operators import readings as R
+from meteolake.operators.hour_parts import hour_parts, merged_parts, trimmed_means
 from tests.helpers import hour_lines, lines_df
 
 CASES = [
@@ -94,11 +96,19 @@ def test_a_corrupt_extreme_leaves_the_mean_exact(spark):
     assert row["temp"] == 25.0
 
 
-def test_streamed_hours_fold_to_the_same_means_in_any_batches():
-    import pandas as pd
-
-    from meteolake.streaming.rollups import _fold, _trimmed
-
-    rows = pd.DataFrame({"temp": [20.0, 1e20, 10.0, 30.0, 10.0], "line_id": [1, 2, 3, 4, 5], "humid": [1.0, 2.0, 3.0, 4.0, 5.0], "pressure": 9.0})
+def test_partial_hours_merge_to_the_same_means_in_any_parts(spark):
+    rows = [(1, i, t, h, 9.0) for i, (t, h) in enumerate([(20.0, 1.0), (1e20, 2.0), (10.0, 3.0), (30.0, 4.0), (10.0, 5.0)], 1)]
+    table = spark.createDataFrame(rows, "station_id long, line_id long, temp double, humid double, pressure double").withColumn("hour_start", F.lit(0).cast("timestamp"))
     for cut in range(1, 5):
-        assert _trimmed(_fold(_fold(None, rows[:cut]), rows[cut:])) == (20.0, 10 / 3, 9.0)
+        parts = hour_parts(table.where(F.col("line_id") <= cut)).union(hour_parts(table.where(F.col("line_id") > cut)))
+        row = trimmed_means(merged_parts(parts)).first()
+        assert (row.temp, row.humid, row.pressure) == (20.0, 10 / 3, 9.0)
+
+
+def test_values_with_many_digits_are_averaged_too(spark):
+    temps = [0.123456789, 7.0, 7.00001, 1e15, -1e15, 3.5, 1e15]
+    rows = [(1, i, t, t / 3, None) for i, t in enumerate(temps)]
+    table = spark.createDataFrame(rows, "station_id long, line_id long, temp double, humid double, pressure double").withColumn("hour_start", F.lit(0).cast("timestamp"))
+    row = trimmed_means(hour_parts(table.fillna(1.0, ["pressure"]))).first()
+    left = [0.123456789, 7.0, 7.00001, 3.5, 1e15]
+    assert row.temp == pytest.approx(sum(left) / 5) and row.humid == pytest.approx(sum(left) / 15)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from meteolake.operators import daily as D
 from meteolake.operators import hourly as H
 from meteolake.operators import readings as R
 from meteolake.plans.common import START
@@ -69,3 +70,21 @@ def test_hourly_stream_does_not_depend_on_batch_size(spark, odd, scratch):
         assert got.count() == got.select("station_id", "datetime").distinct().count()
         results.append(canon(got.select(*H.HOURLY_COLUMNS).collect()))
     assert close_rows(results[0], results[1])
+
+
+def test_daily_stream_emits_on_time_days_once(spark, odd, scratch):
+    lines = tables.log_lines(spark, odd)
+    landing, out, ck = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
+    for _ in land_in_chunks(spark, lines, landing, 4):
+        SR.run_to_parquet(SR.daily_stream(SI.log_line_stream(spark, os.path.join(landing, "*"), lines.schema), START), out, ck)
+    got = spark.read.parquet(out).select(*D.DAILY_COLUMNS)
+    assert got.count() == got.select("station_id", "date").distinct().count() > 0
+    complete = R.since(R.complete(R.coerce_readings(R.classify_lines(lines))), START)
+    last = complete.groupBy("station_id", F.to_date("datetime").alias("date")).agg(F.max("received_at").alias("_last"))
+    on_time = last.where(F.col("_last") <= F.col("date").cast("timestamp") + F.expr("INTERVAL 30 HOURS"))
+    closed = lines.agg(F.max("received_at")).first()[0]
+    on_time = on_time.where(F.col("date").cast("timestamp") + F.expr("INTERVAL 30 HOURS") < F.lit(closed) - F.expr("INTERVAL 1 SECOND"))
+    want = D.daily_summary(H.hourly_trimmed_mean(complete)).join(on_time, ["station_id", "date"], "left_semi").select(*D.DAILY_COLUMNS)
+    assert want.count() > 0
+    emitted = got.join(want.select("station_id", "date"), ["station_id", "date"], "left_semi").select(*D.DAILY_COLUMNS)
+    assert close_rows(canon(emitted.collect()), canon(want.collect()))
