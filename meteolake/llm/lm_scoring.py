@@ -56,12 +56,27 @@ def chunks(parts):
         yield held
 
 
+def _merged(found: list) -> tuple[np.ndarray, np.ndarray]:
+    """Values with counts, each value once."""
+    values, counts = (np.concatenate(part) for part in zip(*found))
+    order = np.argsort(values, kind="stable")
+    values, counts = values[order], counts[order]
+    first = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+    return values[first], np.add.reduceat(counts, first)
+
+
 def _counted(learnt, others) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values of both, with their counts in the parts to learn from."""
-    found = [np.unique(np.concatenate(c), return_counts=True) for c in chunks(learnt)]
-    found += [(values := np.unique(np.concatenate(c)), np.zeros(len(values), np.int64)) for c in chunks(others)]
-    values, inverse = np.unique(np.concatenate([v for v, _ in found]), return_inverse=True)
-    return values, np.bincount(inverse, np.concatenate([n for _, n in found]), len(values)).astype(np.int64)
+    found, held, whole = [], 0, 0
+    for counts, parts in ((1, learnt), (0, others)):
+        for chunk in chunks(parts):
+            values, n = np.unique(np.concatenate(chunk), return_counts=True)
+            found.append((values, n * counts))
+            held += len(values)
+            if held > 2 * whole + 2 * CHUNK:  # merge now and then, so repeats don't pile up
+                found = [_merged(found)]
+                held = whole = len(found[0][0])
+    return _merged(found) if held else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -70,9 +85,10 @@ def words_of(text: str | None) -> list[bytes]:
 
 def gather(rows: pd.DataFrame) -> pd.DataFrame:
     """A block's distinct words (by hash) and strings, with their counts in its training texts."""
-    own = [[words_of(t) for t in rows.text[rows.held_out == out]] for out in (False, True)]
-    words, of_words = _counted(*((word_hashes(w).astype(np.int64) for w in part) for part in own))
-    found, of_found = _counted(*((strings(b" ".join(w)) for w in part) for part in own))
+    # Texts are taken apart one by one, twice: a block's words would not fit as objects.
+    each = lambda out: map(words_of, rows.text[rows.held_out == out])
+    words, of_words = _counted(*((word_hashes(w).astype(np.int64) for w in each(out)) for out in (False, True)))
+    found, of_found = _counted(*((strings(b" ".join(w)) for w in each(out)) for out in (False, True)))
     kinds = np.repeat([True, False], [len(words), len(found)])
     return pd.DataFrame({"block": rows.block.iloc[0], "word": kinds, "key": np.concatenate([words, found]), "n": np.concatenate([of_words, of_found])})
 

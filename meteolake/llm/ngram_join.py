@@ -32,13 +32,14 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.components import connected_components
 from meteolake.llm.identity import numbered
-from meteolake.llm.storage import stored
+from meteolake.llm.storage import Workspace, stored
 from meteolake.llm.words import mixed, shingle_hashes, word_hashes
 from meteolake.sources.tables import read_table
 
 BITS = 1024
 SCAN_COST = 4  # reading a key's list, in units of writing a key
 TILE = 500  # documents of a cluster that one task holds on each side
+PIVOTS = 16  # documents of a large cluster, on average, that each of its tiles holds
 SCAN = 1 << 20  # list entries read at a time
 
 SIGNATURES = "doc_id long, n long, set_a long, set_b long, keys array<long>, bits binary"
@@ -211,30 +212,60 @@ def _exact(size: int, percent: int):
     return links
 
 
-def link_classes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id reachable over links of at least ``percent`` similarity."""
-    found = stored(signatures(docs, size, percent), "signatures")
-    same = ["n", "set_a", "set_b"]
-    classes = found.groupBy(same).agg(F.min("doc_id").alias("first_id"))
-    one = found.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    listed = one.select("doc_id", F.explode("keys").alias("key"))
-    shared = listed.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).filter("holders > 1").drop("holders")
-    lists = shared.join(one.select("doc_id", "n", "bits"), "doc_id").repartition("key").sortWithinPartitions("key")
-    clusters = connected_components(lists.mapInPandas(_screen(percent), "a long, b long"))
+def _linked_clusters(docs: DataFrame, clusters: DataFrame, size: int, percent: int, work: Workspace) -> DataFrame:
+    """Components of the exact links inside clusters of screened documents.
 
+    A large cluster is dealt into tiles. First each tile is compared on its own,
+    together with a few pivots that are in all tiles, which joins nearly all copies of a
+    text. What has not joined a cluster's largest component is then compared with every
+    other tile, so no link is lost, while a text is sent only a few times.
+    """
     roots = clusters.groupBy("component").agg((F.count("*") + 1).alias("members"))
-    members = clusters.join(roots, "component").union(roots.select("component", F.col("component").alias("node"), "members"))
-    tiles = F.floor((F.col("members") - 1) / TILE).cast("int")  # the last tile's number
-    own = F.pmod(F.xxhash64("node"), tiles + 1).cast("int")
-    pair = F.transform(F.sequence(F.lit(0), tiles), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    tiled = members.select(F.col("node").alias("doc_id"), "component", F.explode(pair).alias("tile"))
-    texts = docs.select("doc_id", "text").join(tiled, "doc_id")
-    links = texts.groupBy("component", "tile").applyInPandas(_exact(size, percent), "a long, b long")
-    components = connected_components(links)
-
-    named = classes.join(components, F.col("first_id") == F.col("node"), "left")
-    named = named.select(*same, F.coalesce("component", "first_id").alias("component_id"))
-    return found.select("doc_id", *same).join(named, same).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    members = clusters.join(roots, "component").union(roots.select(F.col("component").alias("node"), "component", "members"))
+    last_tile = lambda n: F.floor((n - 1) / TILE).cast("int")
+    all_tiles = F.sequence(F.lit(0), last_tile(F.col("members")))
+    own = F.pmod(F.xxhash64("node"), last_tile(F.col("members")) + 1).cast("int")
+    members = members.select("node", "component", "members", own.alias("own"))
+    is_pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), F.col("members")) < PIVOTS
+
+    def compared(dealt: DataFrame) -> DataFrame:
+        texts = docs.select("doc_id", "text").join(dealt, F.col("doc_id") == F.col("node")).drop("node")
+        return texts.groupBy("component", "i", "j").applyInPandas(_exact(size, percent), "a long, b long")
+
+    alone = F.explode(F.when(is_pivot, all_tiles).otherwise(F.array("own")))
+    links = work.stored(compared(members.select("node", "component", alone.alias("i"), F.lit(0).alias("j"))), "links")
+    found = connected_components(links, work)
+    if members.filter(F.col("members") > TILE).isEmpty():
+        return found
+
+    joined = members.filter(F.col("members") > TILE).join(found.select("node", F.col("component").alias("part")), "node", "left")
+    joined = joined.withColumn("part", F.coalesce("part", "node"))
+    sizes = joined.groupBy("component", "part").count().groupBy("component")
+    largest = sizes.agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.sum("count").alias("n"), F.max("count").alias("most"))
+    apart = joined.join(largest.filter("n > most").withColumn("rest", F.col("n") - F.col("most")), "component")
+    apart = work.stored(apart.drop("n", "most"), "apart")
+    rest_tiles = F.sequence(F.lit(0), last_tile(F.col("rest")))
+    rest_own = F.pmod(F.xxhash64("node", F.lit("rest")), last_tile(F.col("rest")) + 1).cast("int")
+    left = apart.filter("part != largest").select("node", "component", rest_own.alias("i"), F.explode(all_tiles).alias("j"))
+    right = apart.select("node", "component", F.explode(rest_tiles).alias("i"), F.col("own").alias("j"))
+    return connected_components(links.union(compared(left.union(right))), work)
+
+
+def link_classes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id reachable over links of at least ``percent`` similarity."""
+    with Workspace(docs.sparkSession) as work:
+        found = work.stored(signatures(docs, size, percent), "signatures")
+        same = ["n", "set_a", "set_b"]
+        classes = found.groupBy(same).agg(F.min("doc_id").alias("first_id"))
+        one = found.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+        listed = one.select("doc_id", F.explode("keys").alias("key"))
+        shared = listed.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).filter("holders > 1").drop("holders")
+        lists = shared.join(one.select("doc_id", "n", "bits"), "doc_id").repartition("key").sortWithinPartitions("key")
+        clusters = connected_components(lists.mapInPandas(_screen(percent), "a long, b long"), work)
+        components = _linked_clusters(docs, clusters, size, percent, work)
+        named = classes.join(components, F.col("first_id") == F.col("node"), "left")
+        named = named.select(*same, F.coalesce("component", "first_id").alias("component_id"))
+        return stored(found.select("doc_id", *same).join(named, same).select("doc_id", F.col("n").alias("n_shingles"), "component_id"), "near-copies")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

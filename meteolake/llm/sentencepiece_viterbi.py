@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.byte_bpe import MAX_KNOWN, broadcast_file, vocabulary_file
+from meteolake.llm.byte_bpe import broadcast_file, vocabulary_file
 from meteolake.llm.words import mixed
 from meteolake.sources.tables import read_table
 
@@ -32,7 +32,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 GROUP = 20_000  # words of one length that advance together
-BATCH = 2000  # texts whose new words are encoded together
+LOT = 1 << 20  # characters of text whose new words are encoded together
+RECENT = 100_000  # words remembered, and as many from before that
 UNKNOWN, NONE = -1, -2
 
 
@@ -50,6 +51,8 @@ class Model:
         byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
         self.raw = [byte_of.get(i, text.encode()) for i, text in enumerate(self.text)]
         self.rank = {self.text[i]: -self.processor.get_score(i) for i in normal}
+        if any(rank % 1 for rank in self.rank.values()):
+            raise ValueError("not a BPE model: its pieces have probabilities, not merge ranks")
         hashes = np.array([self._hashes(np.array([[ord(c) for c in self.text[i]]]))[0][0, -1] for i in normal])
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(normal)[order]
@@ -59,6 +62,7 @@ class Model:
         self.fits: dict[int, bool] = {}
         self.edged: dict[int, tuple] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def _hashes(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,13 +171,18 @@ class Model:
         return np.array(out, np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of each text, as 32-bit numbers."""
         words = [WORD.findall(self.processor.normalize(t)) if t else [] for t in texts]
-        if len(self.known) > MAX_KNOWN:
-            self.known.clear()
+        if len(self.known) > RECENT:  # words in steady use are found again among the older ones
+            self.known, self.older = {}, self.known
+        if len(self.fits) > 4 * RECENT:
             self.fits.clear()
         by_length = defaultdict(list)
         for word in {w for own in words for w in own} - self.known.keys():
-            by_length[len(word)].append(word)
+            if word in self.older:
+                self.known[word] = self.older[word]
+            else:
+                by_length[len(word)].append(word)
         for same in by_length.values():
             for at in range(0, len(same), GROUP):
                 self.known.update(zip(same[at : at + GROUP], self.viterbi(same[at : at + GROUP])))
@@ -197,7 +206,8 @@ def with_pieces(docs: DataFrame, path: str) -> DataFrame:
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         own = model(content.value)
-        return pd.Series([ids for at in range(0, len(texts), BATCH) for ids in own.encode(texts[at : at + BATCH].tolist())], dtype=object)
+        lot = texts.str.len().fillna(0).cumsum() // LOT
+        return pd.Series([ids for _, part in texts.groupby(lot) for ids in own.encode(part.tolist())], dtype=object)
 
     return docs.withColumn("pieces", encode("text"))
 

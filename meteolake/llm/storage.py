@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.session import run_dir
+from meteolake.session import Folders, run_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -12,3 +12,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark, path = df.sparkSession, run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Workspace:
+    """Intermediate tables that are deleted together once a result is stored without them."""
+
+    def __init__(self, spark: SparkSession):
+        self.folders = Folders(spark)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for path in list(self.folders.written):
+            self.folders.remove(path)
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Like the function ``stored``, for as long as the workspace is open."""
+        path = run_dir(df.sparkSession, name)
+        self.folders.write(df, path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)

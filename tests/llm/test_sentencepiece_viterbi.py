@@ -5,6 +5,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from meteolake.llm import sentencepiece_viterbi as V
 from meteolake.llm.byte_bpe import vocabulary_file
 from meteolake.llm.sentencepiece_viterbi import model, with_decoded, with_pieces
 
@@ -43,3 +44,17 @@ def test_odd_rows(spark, path):
     assert out.columns == [*docs.columns, "pieces"]
     assert sorted(len(r.pieces) for r in out.collect()) == [0, 0, 2, 2]
     assert with_decoded(with_pieces(docs.limit(0), path), path).count() == 0
+
+
+def test_forgotten_words_are_encoded_alike(path, monkeypatch):
+    texts = [made_up(i) for i in range(400)]
+    want = [ids.tolist() for ids in model(open(path, "rb").read()).encode(texts)]
+    monkeypatch.setattr(V, "RECENT", 5)
+    own = V.Model(open(path, "rb").read())
+    assert [own.encode([t])[0].tolist() for t in texts] == want
+
+
+def test_models_with_probabilities_are_refused(path, monkeypatch):
+    monkeypatch.setattr(SentencePieceProcessor, "get_score", lambda self, i: -i / 7)
+    with pytest.raises(ValueError, match="not a BPE model"):
+        V.Model(open(path, "rb").read())
