@@ -19,6 +19,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ SYMBOLS = 96  # the most frequent letters; rarer ones share a symbol
 STRIP = 512
 BATCH_CHARS = 1 << 20
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
 

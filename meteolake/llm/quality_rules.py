@@ -4,8 +4,9 @@ Every rule is evaluated once per document. The ledger stores what was measured
 and one bit per failed rule; a policy is a named set of rules, applied later by
 masking the bits, so changing a policy never reads a text again.
 
-Words are runs of characters other than space and \\t to \\r. Null and empty texts
-have no words and fail ``too_few_words``. Repeated rows are judged one by one.
+Words are runs of characters other than space and \\t to \\r. Chinese, Japanese, Thai and
+others write without spaces, so newer rules count two of their characters as a word
+(``n_unspaced``). Null and empty texts have no words and fail ``no_words``. Repeated rows are judged one by one.
 Extra columns of the input pass through ``apply_policy`` untouched; columns named
 like the ledger's are replaced.
 """
@@ -26,7 +27,10 @@ MIN_WORDS = 50
 # Insults of the English corpus; whole words, any case. Most are everyday words too, so the rule judges how dense they are.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_insults")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_insults", "n_unspaced")
+
+# Thai to Burmese, Khmer, kana, Chinese characters and their full-width marks.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3000-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF"
 
 
 @dataclass(frozen=True)
@@ -46,14 +50,20 @@ RULES = (
     Rule("shouting", 4, "10 * n_capitals > 3 * word_chars"),
     Rule("odd_word_length", 5, "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
     Rule("insults", 6, "500 * n_insults > n_words"),
+    Rule("no_words", 7, "n_words = 0"),
+    Rule("symbol_clutter", 8, "10 * n_symbols > n_words + n_unspaced / 2"),
+    Rule("endless_words", 9, "word_chars < 2 * n_words OR word_chars > 15 * (n_words + n_unspaced / 2)"),
 )
 
 # Policies by version. ``base`` is the least that any corpus asks for.
 POLICIES = {
     "base": ("too_few_words", "repeated_passages"),
     "v1": ("too_few_words", "repeated_passages", "symbol_noise", "repeated_lines", "shouting", "odd_word_length"),
-    "v2": tuple(r.name for r in RULES),
+    "v2": ("too_few_words", "repeated_passages", "symbol_noise", "repeated_lines", "shouting", "odd_word_length", "insults"),
+    # Keeps short texts and languages without spaces.
+    "v3": ("no_words", "repeated_passages", "symbol_clutter", "repeated_lines", "shouting", "endless_words", "insults"),
 }
+NEWEST = "v3"
 
 
 def bind(value: Column, body) -> Column:
@@ -112,6 +122,8 @@ def measure(docs: DataFrame) -> DataFrame:
         _repeat_words(F.col("words")).cast("long").alias("n_repeat_words"),
         only("A-Z").cast("long").alias("n_capitals"),
         F.regexp_count(text, F.lit(insult)).cast("long").alias("n_insults"),
+        # Texts in ASCII need no search.
+        F.when(F.octet_length(text) - F.length(text) < 2, 0).otherwise(only(UNSPACED)).cast("long").alias("n_unspaced"),
     )
 
 
@@ -152,7 +164,7 @@ def ablations(entries: DataFrame, policy: str, rules=RULES) -> DataFrame:
     )
 
 
-def apply_policy(docs: DataFrame, policy: str = "v2") -> DataFrame:
+def apply_policy(docs: DataFrame, policy: str = NEWEST) -> DataFrame:
     """The documents that pass, with all their columns; texts are read once, and nothing is shuffled."""
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     # The row travels inside the key, so no join is needed to get it back.
@@ -165,7 +177,7 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     judged = ledger(read_table(spark, folder, "documents"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~passes("base")).alias("base_failed"), passes("v2").alias("kept"),
+        (~passes("base")).alias("base_failed"), (passes("base") & passes(NEWEST)).alias("kept"),
         "n_lines", "n_capitals", "n_insults", "failed",
     )
 

@@ -128,8 +128,8 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return texts.mapInPandas(pack, PACKETS).groupBy("bucket").applyInPandas(compare, RANGES)
 
 
-def with_kept_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents with ``kept``: their remaining words joined by one space, and the numbers of words before and removed."""
+def with_kept_words(docs: DataFrame, window: int = WINDOW, name: str = "kept") -> DataFrame:
+    """The documents with a column ``name``: their remaining words joined by one space, and the numbers of words before and removed."""
     ranges = repeated_ranges(docs, window).groupBy(F.col("doc_id").alias("__doc")).agg(
         F.collect_list("first").alias("__first"), F.collect_list("last").alias("__last"))
 
@@ -148,7 +148,7 @@ def with_kept_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pd.DataFrame([one(*row) for row in zip(texts, firsts, lasts)], columns=["text", "n_words", "n_removed"])
 
     joined = docs.join(ranges, F.col("doc_id") == F.col("__doc"), "left")
-    return joined.withColumn("kept", keep("text", "__first", "__last")).drop("__doc", "__first", "__last")
+    return joined.withColumn(name, keep("text", "__first", "__last")).drop("__doc", "__first", "__last")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,7 @@ def passage_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     Rows without a ``doc_id`` and different texts under one are documents of their own.
     """
-    cut = F.when(F.col("kept.n_removed") > 0, F.col("kept.text")).otherwise(F.col("text"))
+    cut = F.when(F.col("__kept.n_removed") > 0, F.col("__kept.text")).otherwise(F.col("text"))
     marked = numbered(docs, "__number").withColumnRenamed("doc_id", "__id").withColumnRenamed("__number", "doc_id")
-    whole = with_kept_words(marked).withColumn("text", cut)
+    whole = with_kept_words(marked, name="__kept").withColumn("text", cut)
     return whole.drop("doc_id").withColumnRenamed("__id", "doc_id").select(docs.columns)

@@ -30,7 +30,7 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "en"), (2, "", None), (3, "12 - !", "en"), (4, "the rain " * 3000, "en"), (5, "the rain", None), (5, "the rain", None)]
+    rows = [(1, None, "en"), (2, "", None), (3, "½ ² 10 Ⅷ - !", "en"), (4, "the rain " * 3000, "en"), (5, "the rain", None), (5, "the rain", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = sorted((r.doc_id, r.language.name) for r in I.identify(docs, F.lit(False)).collect())
     assert got == [(1, "und"), (2, "und"), (3, "und"), (4, "en"), (5, "en"), (5, "en")]

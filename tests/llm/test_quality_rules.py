@@ -44,12 +44,26 @@ def test_measurements_match_a_direct_count(spark):
 
 def test_policies_keep_clean_rows_whole(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)] + [(8, TEXTS[8], "again")], SCHEMA)
-    kept = Q.apply_policy(docs)
+    kept = Q.apply_policy(docs, "v2")
     assert kept.columns == docs.columns
     assert sorted((r.doc_id, r.failed) for r in kept.collect()) == [(8, "again"), (8, "x")]
     assert Q.apply_policy(docs.limit(0)).count() == 0
 
 
+def test_newest_policy_keeps_short_texts_and_languages_without_spaces(spark):
+    kept = {
+        "chinese": "".join(f"第{i}天的早晨,孩子们在河边读书。老师说,今年的雨水比去年多,iPhone {i} 也要防水!" for i in range(60)),
+        "japanese": "彼は毎朝コーヒーを飲みながら、新聞を読んでいます。" * 40,
+        "thai": "วันนี้อากาศดีมากเราจึงไปเดินเล่นที่สวนสาธารณะ" * 30,
+        "short": "See you at the station at nine.",
+        "symbols": "价格是$5,很便宜。" + "大家都说这家店的东西又好又便宜。" * 9,
+    }
+    gone = {"none": None, "blank": " \n", "endless": "x" * 500, "symbol clutter": "# $ % a b c", "repeats": "buy now and " * 30}
+    docs = spark.createDataFrame([*kept.items(), *gone.items()], "doc_id string, text string")
+    assert {r.doc_id for r in Q.apply_policy(docs).collect()} == set(kept)
+    assert all(r.base_failed <= (not r.kept) for r in Q.ledger(docs).select((~Q.passes("base")).alias("base_failed"), (Q.passes("base") & Q.passes("v3")).alias("kept")).collect())
+
+
 def test_insults_are_judged_by_their_density(spark):
     prose = [f"word{i}" for i in range(20000)]
     texts = [" ".join([*prose, "trash"]), " ".join(prose[:250] + ["trash"]), " ".join(prose[:10000] + ["trash", "clown"] * 20)]
@@ -63,4 +77,4 @@ def test_ablation_counts_sole_rejections(spark):
     for r in Q.ablations(Q.ledger(docs), "v2").collect():
         bit = Q.policy_mask("v2") & next(1 << x.bit for x in Q.RULES if x.name == r.rule)
         assert r.failed == sum(1 for x in rows if x.failed & bit)
-        assert r.rejected_alone == sum(1 for x in rows if x.failed == bit)
+        assert r.rejected_alone == sum(1 for x in rows if x.failed & Q.policy_mask("v2") == bit)

@@ -58,3 +58,10 @@ def test_stage_cuts_each_text_under_a_shared_or_missing_id_by_itself(spark):
     out = S.passage_stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert {(r.doc_id, r.text) for r in out} >= {(7, f"{other} one"), (7, "two"), (None, "three")}
     assert len(out) == 5 and " ".join(r.text for r in out).count(line) == 1
+
+
+def test_stage_leaves_a_column_named_kept_alone(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, passage, 5), (2, passage + " tail", 6)], "doc_id long, text string, kept int")
+    out = S.passage_stage(spark, docs, "")
+    assert sorted(map(tuple, out.collect())) == [(1, passage, 5), (2, "tail", 6)]
