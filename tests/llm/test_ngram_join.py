@@ -47,7 +47,6 @@ def made_up():
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_components_match_all_pairs(spark, monkeypatch, size, percent):
     monkeypatch.setattr(N, "TILE", 4)
-    monkeypatch.setattr(N, "PIVOTS", 1)
     rows = made_up()
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in N.link_classes(docs, size, percent).collect()}
