@@ -38,7 +38,7 @@ from meteolake.sources.tables import read_table
 
 BITS = 1024
 SCAN_COST = 4  # reading a key's list, in units of writing a key
-TILE = 500  # documents of a cluster that one task holds on each side
+TILE = 1500  # documents of a cluster that one task holds on each side
 SCAN = 1 << 20  # list entries read at a time
 
 SIGNATURES = "doc_id long, n long, set_a long, set_b long, keys array<long>, bits binary"
@@ -184,7 +184,7 @@ def _screen(percent: int):
 
 
 def _exact(size: int, percent: int):
-    """Link every document of a group to the smallest it is connected with; one more row names the group's ``hub``, which has most links."""
+    """Within a cluster, or between two tiles of one, link every document to the smallest it is connected with."""
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id").drop_duplicates("doc_id")
         sets = [shingles(text, size) for text in rows.text]
@@ -193,7 +193,7 @@ def _exact(size: int, percent: int):
         _, token = np.unique(np.concatenate(sets), return_inverse=True)
         order = np.argsort(token, kind="stable")
         holders, first = doc[order].astype(np.int32), np.concatenate(([0], np.cumsum(np.bincount(token))))
-        parent, at, degree = list(range(len(sets))), np.concatenate(([0], np.cumsum(n))), np.zeros(len(sets), np.int64)
+        parent, at = list(range(len(sets))), np.concatenate(([0], np.cumsum(n)))
         for i in range(1, len(sets)):
             own = token[at[i] : at[i + 1]]
             own = own[first[own + 1] - first[own] > 1]
@@ -204,65 +204,23 @@ def _exact(size: int, percent: int):
                 both += np.bincount(holders[np.repeat(first[part], lengths) + inside], minlength=i)[:i]
             linked = np.flatnonzero(100 * both >= percent * (n[i] + n[:i] - both))
             _forest(0, np.full(len(linked), i), linked, parent)
-            degree[linked] += 1
-            degree[i] += len(linked)
         _forest(len(parent), np.empty(0), np.empty(0), parent)
         ids = rows.doc_id.to_numpy()
-        links = pd.DataFrame({"a": ids, "b": ids[parent], "hub": False}).query("a != b")
-        hub = ids[degree.argmax()]
-        return pd.concat([links, pd.DataFrame({"a": [hub], "b": [hub], "hub": [True]})]) if len(links) else links
+        return pd.DataFrame({"a": ids, "b": ids[parent]}).query("a != b")
 
     return links
 
 
 def _linked_clusters(docs: DataFrame, clusters: DataFrame, size: int, percent: int, work: Workspace) -> DataFrame:
-    """Components of the exact links inside clusters of screened documents.
-
-    A large cluster is dealt into tiles, and each tile is compared on its own. That
-    joins most copies, but copies of a text may resemble only the text itself, which is
-    in one tile. So what has not joined the cluster's largest component meets the hubs
-    of all tiles next. Whatever is left after that is compared with every other tile: no
-    link is lost, and nearly all texts are sent only once or twice.
-    """
+    """Components of the exact links inside clusters of screened documents; large clusters are compared by pairs of tiles."""
     roots = clusters.groupBy("component").agg((F.count("*") + 1).alias("members"))
-    members = clusters.join(roots, "component").union(roots.select(F.col("component").alias("node"), "component", "members"))
-    last_tile = lambda n: F.floor((n - 1) / TILE).cast("int")
-    dealt = lambda n, salt: F.pmod(F.xxhash64("node", F.lit(salt)), last_tile(n) + 1).cast("int")
-    members = members.select("node", "component", "members", dealt(F.col("members"), 0).alias("own"))
-
-    def compared(groups: DataFrame) -> DataFrame:
-        texts = docs.select("doc_id", "text").join(groups, F.col("doc_id") == F.col("node")).drop("node")
-        return work.stored(texts.groupBy("component", "i", "j").applyInPandas(_exact(size, percent), "a long, b long, hub boolean"), "links")
-
-    def apart(found: DataFrame) -> DataFrame:
-        """Members of large clusters that are in several parts, with their own ``part`` and how many aren't in the ``largest``."""
-        joined = members.filter(F.col("members") > TILE).join(found.select("node", F.col("component").alias("part")), "node", "left")
-        joined = joined.withColumn("part", F.coalesce("part", "node"))
-        sizes = joined.groupBy("component", "part").count().groupBy("component")
-        largest = sizes.agg(F.max_by("part", F.struct("count", "part")).alias("largest"), (F.sum("count") - F.max("count")).alias("rest"))
-        return work.stored(joined.join(largest.filter("rest > 0"), "component"), "apart")
-
-    zero, rest = F.lit(0), F.col("rest")
-    links = compared(members.select("node", "component", F.col("own").alias("i"), zero.alias("j")))
-    found = connected_components(links.select("a", "b"), work)
-    left = apart(found)
-    if left.isEmpty():
-        return found
-
-    hubs = left.join(links.filter("hub").select(F.col("a").alias("node")), "node", "left_semi")
-    links = links.union(compared(
-        left.filter("part != largest").select("node", "component", dealt(rest, 1).alias("i"), zero.alias("j")).union(
-            hubs.select("node", "component", F.explode(F.sequence(zero, last_tile(rest))), zero))))
-    found = connected_components(links.select("a", "b"), work)
-    left = apart(found)
-    if left.isEmpty():
-        return found
-
-    all_tiles = F.sequence(zero, last_tile(F.col("members")))
-    links = links.union(compared(
-        left.filter("part != largest").select("node", "component", dealt(rest, 1).alias("i"), F.explode(all_tiles).alias("j")).union(
-            left.select("node", "component", F.explode(F.sequence(zero, last_tile(rest))), "own"))))
-    return connected_components(links.select("a", "b"), work)
+    members = clusters.join(roots, "component").union(roots.select("component", F.col("component").alias("node"), "members"))
+    tiles = F.floor((F.col("members") - 1) / TILE).cast("int")  # the last tile's number
+    own = F.pmod(F.xxhash64("node"), tiles + 1).cast("int")
+    pair = F.transform(F.sequence(F.lit(0), tiles), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    tiled = members.select(F.col("node").alias("doc_id"), "component", F.explode(pair).alias("tile"))
+    texts = docs.select("doc_id", "text").join(tiled, "doc_id")
+    return connected_components(texts.groupBy("component", "tile").applyInPandas(_exact(size, percent), "a long, b long"), work)
 
 
 def link_classes(docs: DataFrame, size: int, percent: int) -> DataFrame:
