@@ -34,6 +34,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 GROUP = 20_000  # words of one length that advance together
 LOT = 1 << 20  # characters of text whose new words are encoded together
 RECENT = 100_000  # words remembered, and as many from before that
+ARROW_ROWS = 1000  # texts that a worker holds at a time, with their pieces and what they decode to
 UNKNOWN, NONE = -1, -2
 
 
@@ -224,7 +225,11 @@ def with_decoded(docs: DataFrame, path: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of every document, and whether decoding them gives its text back."""
+    """Piece ids of every document, and whether decoding them gives its text back.
+
+    Sets the session's Arrow batches to fewer rows, so that workers need little memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
     path = vocabulary_file("piece_bpe_32k.model")
     docs = with_decoded(with_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), path), path)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
