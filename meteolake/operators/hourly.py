@@ -16,6 +16,7 @@ from meteolake.operators.hour_parts import HOUR, hour_parts, trimmed_means
 from meteolake.operators.readings import MEASURES
 
 MIN_READINGS = 3
+REACH_S = 1800  # a logger's sleep between readings, and the longest time that one reading stands for
 HOURLY_COLUMNS = ("station_id", "datetime", "date", "hour", "temp", "humid", "pressure")
 
 
@@ -156,3 +157,40 @@ def hourly_gaps(readings: DataFrame, keys=("station_id",)) -> DataFrame:
         (F.col("_next") - F.expr("INTERVAL 1 HOUR")).alias("gap_end"),
         gap_hours.cast("bigint").alias("hours"),
     ).where(F.col("hours") > 0)
+
+
+def time_weighted_hourly_mean(readings: DataFrame, keys=("station_id",)) -> DataFrame:
+    """Hourly means in which a reading weighs as much as the time until the next one, at most half an hour.
+
+    That time is split at the full hour. Copies of a reading count once, and different
+    readings at one instant count as one with their means. Readings of an hour's first
+    half also go to the hour before, whose last reading may end there, so that a
+    station with many rows spreads over its hours.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    early = F.minute("datetime") * 60 + F.second("datetime") < REACH_S
+    own = F.date_trunc("hour", "datetime")
+    instants = (
+        readings.select(*keys, "datetime", *MEASURES, F.explode(F.when(early, F.array(own, own - hour)).otherwise(F.array(own))).alias(HOUR))
+        .repartition(*keys, HOUR)
+        .distinct()
+        .groupBy(*keys, HOUR, "datetime")
+        .agg(*[F.avg(m).alias(m) for m in MEASURES])
+    )
+    following = F.lead("datetime").over(Window.partitionBy(*keys, HOUR).orderBy("datetime"))
+    start, end = F.unix_seconds("datetime"), F.unix_seconds("_next")
+    until = F.least(end, start + REACH_S)
+    border = F.unix_seconds(F.col(HOUR) + hour)
+    parts = F.array(
+        F.struct(F.col(HOUR).alias("at"), (F.least(until, border) - start).alias("s")),
+        F.struct((F.col(HOUR) + hour).alias("at"), (until - border).alias("s")),
+    )
+    covered = (
+        instants.withColumn("_next", following)
+        .where(own == F.col(HOUR))
+        .select(*keys, *MEASURES, F.inline(parts))
+        .where("s > 0")
+    )
+    return covered.groupBy(*keys, F.col("at").alias("datetime")).agg(
+        F.sum("s").alias("covered_s"), *[(F.sum(F.col(m) * F.col("s")) / F.sum("s")).alias(m) for m in MEASURES]
+    )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from meteolake.operators import daily as D
 from meteolake.operators import feed as FD
 from meteolake.operators import hourly as H
+from meteolake.operators import nearby as N
 from meteolake.plans.common import FEED_CTE, LINES_CTE, TRIMMED_CTE, END, START, complete_readings
+from meteolake.session import checkpoint_dir
 from meteolake.sources import tables
 
 
@@ -57,6 +59,12 @@ def drift_onset(spark: SparkSession, folder: str) -> DataFrame:
     return D.drift_onset(sensor_vs_station_daily(spark, folder))
 
 
+def neighbour_station_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's daily means against the nearest station reporting that day, to spot faults without an official feed."""
+    checkpoint_dir(spark)
+    return N.neighbour_gaps(daily_summary(spark, folder).checkpoint(), tables.stations(spark, folder))
+
+
 # Reference SQL (DuckDB) stating what each daily job returns.
 DAILY_SUMMARY_SQL = "WITH " + TRIMMED_CTE + "\nSELECT * FROM daily"
 
@@ -111,3 +119,21 @@ splits AS (
 best AS (SELECT *, max(share) OVER (PARTITION BY station_id, measure) AS top FROM splits)
 SELECT station_id, measure, onset, mean_before, mean_after, share
 FROM best WHERE share >= top - 1e-9 QUALIFY row_number() OVER (PARTITION BY station_id, measure ORDER BY onset) = 1"""
+
+# Every pair of stations is measured here.
+NEIGHBOUR_STATION_CHECK_SQL = "WITH " + TRIMMED_CTE + """,
+places AS (
+  SELECT station_id, min({'lat': latitude, 'lon': longitude}) AS place FROM stations
+  WHERE latitude BETWEEN -90 AND 90 AND isfinite(longitude) GROUP BY 1
+),
+placed AS (SELECT d.*, radians(place.lat) AS lat, radians(place.lon) AS lon FROM daily d JOIN places USING (station_id)),
+pairs AS (
+  SELECT a.station_id, a.date, b.station_id AS neighbour_id,
+         2 * 6371 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) AS distance_km,
+         a.tmean - b.tmean AS t_gap, a.hmean - b.hmean AS h_gap, a.pmean - b.pmean AS p_gap
+  FROM placed a JOIN placed b ON a.date = b.date AND a.station_id <> b.station_id
+),
+nearest AS (SELECT *, min(distance_km) OVER (PARTITION BY station_id, date) AS least_km FROM pairs)
+SELECT station_id, date, neighbour_id, distance_km, t_gap, h_gap, p_gap FROM nearest
+WHERE distance_km <= least_km + 0.001
+QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY neighbour_id) = 1"""

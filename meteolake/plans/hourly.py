@@ -45,6 +45,11 @@ def hourly_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return H.hourly_gaps(complete_readings(spark, folder, START, END))
 
 
+def time_weighted_hourly_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly means weighted by the time each reading stands for, for loggers that record at uneven intervals."""
+    return H.time_weighted_hourly_mean(complete_readings(spark, folder, START))
+
+
 # Reference SQL (DuckDB) stating what each hourly job returns.
 HOURLY_TRIMMED_MEAN_SQL = "WITH " + TRIMMED_CTE + "\nSELECT * FROM hourly"
 
@@ -98,3 +103,23 @@ n AS (SELECT station_id, h, lead(h) OVER (PARTITION BY station_id ORDER BY h) AS
 SELECT station_id, h + INTERVAL 1 HOUR AS gap_start, nx - INTERVAL 1 HOUR AS gap_end,
        CAST(date_diff('hour', h, nx) - 1 AS BIGINT) AS hours
 FROM n WHERE nx IS NOT NULL AND date_diff('hour', h, nx) > 1"""
+
+TIME_WEIGHTED_HOURLY_MEAN_SQL = "WITH " + LINES_CTE + """,
+instants AS (
+  SELECT station_id, datetime, avg(temp) AS temp, avg(humid) AS humid, avg(pressure) AS pressure
+  FROM (SELECT DISTINCT station_id, datetime, temp, humid, pressure FROM complete) GROUP BY 1, 2
+),
+spans AS (
+  SELECT *, least(datetime + INTERVAL 30 MINUTE,
+                  coalesce(lead(datetime) OVER (PARTITION BY station_id ORDER BY datetime), TIMESTAMP '9999-01-01')) AS until
+  FROM instants
+),
+pieces AS (
+  SELECT *, date_trunc('hour', datetime) + k * INTERVAL 1 HOUR AS h FROM spans, (VALUES (0), (1)) AS v(k)
+),
+weighed AS (
+  SELECT *, date_diff('second', greatest(datetime, h), least(until, h + INTERVAL 1 HOUR)) AS s FROM pieces
+)
+SELECT station_id, h AS datetime, CAST(sum(s) AS BIGINT) AS covered_s, sum(temp * s) / sum(s) AS temp,
+       sum(humid * s) / sum(s) AS humid, sum(pressure * s) / sum(s) AS pressure
+FROM weighed WHERE s > 0 GROUP BY 1, 2"""
