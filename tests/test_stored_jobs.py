@@ -10,6 +10,7 @@ import pytest
 
 from meteolake.operators import hourly as H
 from meteolake.plans import climate, incremental, ingest, quality, rain, round_trip, trusted
+from meteolake.sources import sinks
 from tests.helpers import canon, hour_lines, lines_df
 
 
@@ -29,6 +30,16 @@ def test_ingest_needs_lines_and_replaces_its_output(spark, scratch):
     assert canon(ingest.read_readings(spark, result.readings_path).select("line_id", "station_id", "temp").collect()) == [(1, 7, 20.0), (2, 7, 21.0)]
 
 
+def test_small_folders_hold_one_plain_file_each(spark, scratch):
+    rows = [(i, s, dt.date(2025, 6, d), dt.datetime(2025, 6, d, 1, i)) for i, (s, d) in enumerate([(1, 1), (1, 2), (-2, 1), (None, 1), (1, 1)])]
+    df = spark.createDataFrame(rows, "line_id long, station_id long, date date, datetime timestamp")
+    for _ in range(2):
+        sinks.write_small_folders(df, scratch, ("station_id", "date"))
+    assert canon(spark.read.schema(df.schema).parquet(scratch).select(df.columns).collect()) == canon(rows)
+    found = [(os.path.relpath(folder, scratch), len(files)) for folder, _, files in os.walk(scratch) if "date=" in folder]
+    assert sorted(found) == [(f"station_id={s}/date=2025-06-{d}", 1) for s, d in (("-2", "01"), ("1", "01"), ("1", "02"), ("__HIVE_DEFAULT_PARTITION__", "01"))]
+
+
 def test_hourly_report(spark, scratch):
     report = ingest.hourly_report(lines_df(spark, hour_lines([10, 20, 30, 1e20], [1, 2, 3, 4]) + ["junk"]), scratch)
     assert report.quarantined == 1
