@@ -40,6 +40,12 @@ def test_small_folders_hold_one_plain_file_each(spark, scratch):
     assert sorted(found) == [(f"station_id={s}/date=2025-06-{d}", 1) for s, d in (("-2", "01"), ("1", "01"), ("1", "02"), ("__HIVE_DEFAULT_PARTITION__", "01"))]
 
 
+def test_small_folders_of_stored_jobs(spark, scratch):
+    lines = lines_df(spark, hour_lines([10, 20, 30], [1, 2, 3]), station_id=7)
+    for path in (ingest.ingest(lines, f"{scratch}/a").readings_path, ingest.hourly_report(lines, f"{scratch}/b").hourly_path):
+        assert len(os.listdir(os.path.join(path, "station_id=7", "date=2025-06-01"))) == 1
+
+
 def test_hourly_report(spark, scratch):
     report = ingest.hourly_report(lines_df(spark, hour_lines([10, 20, 30, 1e20], [1, 2, 3, 4]) + ["junk"]), scratch)
     assert report.quarantined == 1
