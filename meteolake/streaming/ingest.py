@@ -37,14 +37,12 @@ def start_ingest(lines: DataFrame, out: str, checkpoint: str, available_now: boo
     """Start the ingest stream into ``out``/readings and ``out``/quarantine."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = R.classify_lines(batch).persist()
-        try:
-            readings = R.reading_columns(R.coerce_readings(classified))
-            readings.write.mode("overwrite").parquet(os.path.join(out, "readings", f"{BATCH_COLUMN}={batch_id}"))
-            bad = R.coerce_quarantine(classified)
-            bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"{BATCH_COLUMN}={batch_id}"))
-        finally:
-            classified.unpersist()
+        # Both writes parse the landed files: cached lines would take many times their compressed size.
+        classified = R.classify_lines(batch)
+        readings = R.reading_columns(R.coerce_readings(classified))
+        readings.write.mode("overwrite").parquet(os.path.join(out, "readings", f"{BATCH_COLUMN}={batch_id}"))
+        bad = R.coerce_quarantine(classified)
+        bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"{BATCH_COLUMN}={batch_id}"))
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -14,7 +14,7 @@ from meteolake.plans.common import START
 from meteolake.sources import tables
 from meteolake.streaming import ingest as SI
 from meteolake.streaming import rollups as SR
-from tests.helpers import canon, close_rows
+from tests.helpers import canon, close_rows, hour_lines, lines_df
 
 
 def land_in_chunks(spark, lines, landing: str, chunks: int):
@@ -38,6 +38,18 @@ def test_ingest_stream_survives_restarts(spark, odd, scratch):
     assert canon(got.collect()) == canon(want.collect())
 
 
+def test_ingest_stream_caches_no_lines(spark, scratch, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch of landed lines was cached")
+
+    landing, out, ck = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
+    lines = lines_df(spark, hour_lines([20, 21], [50, 51]) + ["x"])
+    lines.write.parquet(landing)
+    monkeypatch.setattr(type(lines), "persist", refuse)
+    SI.start_ingest(SI.log_line_stream(spark, landing, lines.schema), out, ck).awaitTermination()
+    assert canon(SI.read_ingested(spark, out).select("line_id", "temp").collect()) == [(1, 20.0), (2, 21.0)]
+
+
 def test_hourly_stream_emits_closed_on_time_hours_once(spark, odd, scratch):
     lines = tables.log_lines(spark, odd)
     landing, out, ck = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
