@@ -216,10 +216,11 @@ def _linked_clusters(docs: DataFrame, clusters: DataFrame, size: int, percent: i
     roots = clusters.groupBy("component").agg((F.count("*") + 1).alias("members"))
     members = clusters.join(roots, "component").union(roots.select("component", F.col("component").alias("node"), "members"))
     tiles = F.floor((F.col("members") - 1) / TILE).cast("int")  # the last tile's number
-    own = F.pmod(F.xxhash64("node"), tiles + 1).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), tiles + 1).cast("int")
     pair = F.transform(F.sequence(F.lit(0), tiles), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    tiled = members.select(F.col("node").alias("doc_id"), "component", F.explode(pair).alias("tile"))
-    texts = docs.select("doc_id", "text").join(tiled, "doc_id")
+    # Pairs are listed after the join: a large cluster has many for each document, and the join may broadcast this side.
+    texts = docs.select("doc_id", "text").join(members.withColumnRenamed("node", "doc_id"), "doc_id")
+    texts = texts.select("doc_id", "text", "component", F.explode(pair).alias("tile"))
     return connected_components(texts.groupBy("component", "tile").applyInPandas(_exact(size, percent), "a long, b long"), work)
 
 

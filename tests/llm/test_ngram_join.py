@@ -66,3 +66,12 @@ def test_stage_keeps_one_row_of_each_group(spark):
     assert out.columns == docs.columns
     assert sorted(map(tuple, out.collect())) == [(1, "a b c", 5), (3, None, 7), (4, None, 7)]
     assert N.near_copy_stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_tiles_of_large_clusters_are_listed_after_the_join(spark, monkeypatch):
+    # A broadcast join would otherwise hold every pair of tiles of every document in the driver.
+    monkeypatch.setattr(N, "connected_components", lambda edges, work: edges)
+    docs = spark.createDataFrame([(i, "a b c") for i in range(3)], "doc_id long, text string")
+    clusters = spark.createDataFrame([(1, 0), (2, 0)], "node long, component long")
+    plan = N._linked_clusters(docs, clusters, 3, 90, None)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join ")
