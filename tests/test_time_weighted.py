@@ -28,3 +28,9 @@ def test_an_hour_without_readings_draws_on_the_last_one_before_it(spark):
 def test_copies_count_once_and_different_readings_of_an_instant_as_their_mean(spark):
     found = hours(spark, [("10:00:00", 10.0), ("10:00:00", 10.0), ("10:00:00", 40.0), ("10:30:00", 5.0), ("10:30:00", 5.0)])
     assert found == {10: (3600, 15.0)}
+
+
+def test_readings_are_sorted_once_and_not_held_in_hash_tables(spark):
+    readings = spark.createDataFrame([], "station_id long, datetime timestamp, temp double, humid double, pressure double")
+    plan = time_weighted_hourly_mean(readings.repartition(2))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate") == 2  # the hours' sums, before and after the last shuffle
