@@ -74,17 +74,20 @@ def _new_lines(spark: SparkSession, store: str, batch_files: DataFrame, lines: D
     batch = _batch_label(new_files)
     fresh_lines = lines.join(new_files, "file_id", "left_semi")
     parsed = R.since(R.complete(R.coerce_readings(R.classify_lines(fresh_lines))), START)
+    # Lines already lie together by file after the join, so dropping repeated ones moves nothing.
+    fresh = R.reading_columns(parsed).dropDuplicates(["file_id", "line_id"])
     readings_path = os.path.join(store, READINGS_FOLDER)
     sinks.overwrite_partitions(
-        R.reading_columns(parsed).withColumn("date", F.to_date("datetime")).withColumn("batch", F.lit(batch)),
-        readings_path, ("date", "batch"),
+        fresh.withColumn("date", F.to_date("datetime")).withColumn("batch", F.lit(batch)), readings_path, ("date", "batch"),
     )
     stored = spark.read.schema(READINGS_STORE).parquet(readings_path)
+    own = F.col("batch") == batch
+    touched = _on_dates(stored, stored.where(own))
     # A stopped batch may have left readings under another label; its lines count
-    # only once their files are processed, and then once.
-    counted = processed.select("file_id").union(new_files)
-    touched = _on_dates(stored, stored.where(F.col("batch") == batch)).join(counted, "file_id", "left_semi")
-    return new_files, touched.dropDuplicates(["line_id"]).select(*R.READING_COLUMNS)
+    # only once their files are processed, and then once. The batch's own readings
+    # need neither check, so tasks can sum them up before anything is shuffled.
+    earlier = touched.where(~own).join(processed, "file_id", "left_semi").dropDuplicates(["line_id"])
+    return new_files, R.reading_columns(touched.where(own)).union(R.reading_columns(earlier))
 
 
 def _on_dates(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from meteolake.operators import rain as RN
 from meteolake.plans import incremental as INC
 from meteolake.plans.common import START, complete_readings
 from meteolake.sources import tables
-from tests.helpers import canon, close_rows
+from tests.helpers import canon, close_rows, hour_lines, lines_df
 
 
 def _batches(files, n):
@@ -70,3 +70,13 @@ def test_rerun_after_a_stop_stores_readings_once(spark, odd, scratch):
     want = H.hourly_trimmed_mean(complete).select(*INC.HOURLY_TABLE_SCHEMA.fieldNames())
     got = INC.read_store(spark, store, INC.HOURLY_TABLE_SCHEMA)
     assert close_rows(canon(got.collect()), canon(want.collect()))
+
+
+def test_own_readings_of_a_batch_are_summed_up_before_any_shuffle(spark, scratch):
+    lines = lines_df(spark, hour_lines([10, 20, 30], [1, 2, 3]))
+    _, readings = INC._new_lines(spark, scratch, lines.select("file_id"), lines)
+    plan = readings._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("Union" in line for line in plan)
+    at = next(line.index(":") for line in plan if line.strip().startswith(":"))
+    own = [line for line in plan if line[at : at + 1] == ":"]  # the union's first side
+    assert any("Scan" in line for line in own) and not any("Exchange" in line for line in own)
