@@ -67,3 +67,9 @@ def test_quarantine_split(spark):
     coerce_bad = {r["line_no"] for r in R.coerce_quarantine(classified_df).collect()}
     assert coerce_bad == {11, 12, 13, 14, 15, 17}
     assert strict_bad == coerce_bad | {8, 9, 10, 18}
+
+
+def test_a_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([(1, "2025-6-1,1:0:0,20,50,900")], "line_id long, line string").repartition(1)
+    plan = R.classify_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("{4}-") == 1  # the date-time's pattern
