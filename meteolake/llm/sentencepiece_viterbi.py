@@ -2,10 +2,10 @@
 
 Merging leaves exactly one last piece for every prefix of a word: the one that fits
 the last piece of the prefix before it, where two pieces fit if merging their joined
-text gives them back. So the merges need not be replayed. Distinct words of equal
-length advance together, one character at a time. Hashes of all their endings probe
-the sorted hashes of the pieces, misfits are masked, and the maximum over the rest is
-stored as the back-pointer.
+text gives them back. So the merges need not be replayed. Hashes of all runs of
+characters first find every piece in all distinct words at once. Then the words advance
+together, one character at a time: misfits are masked, and the maximum over the rest
+is stored as the back-pointer.
 
 No piece has a space after a letter, so texts are cut into words, spaces first.
 Characters without a piece become byte pieces. Null and empty texts give no pieces;
@@ -17,7 +17,7 @@ from __future__ import annotations
 import functools
 import math
 import re
-from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,13 +31,33 @@ from meteolake.sources.tables import read_table
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
-GROUP = 20_000  # words of one length that advance together
-LOT = 1 << 20  # characters of text whose new words are encoded together
-RECENT = 100_000  # words remembered, and as many from before that
+BORDER = "\U0010ffff"  # stands between words; no piece holds it
+GROUP = 10_000  # words that advance together
+SLOT_BITS = 21  # log of the number of remembered pairs of pieces
+BUCKET_BITS = 20  # leading bits of a hash that find pieces
+LOT = 1 << 21  # characters of text whose new words are encoded together
+RECENT = 200_000  # words remembered, and as many from before that
 ARROW_ROWS = 1000  # texts that a worker holds at a time, with their pieces and what they decode to
 UNKNOWN, NONE = -1, -2
 
 
+def split_words(text: str) -> list[str]:
+    """The matches of ``WORD``, found faster if no two spaces follow each other."""
+    if 2 * SPACE in text or not text:
+        return WORD.findall(text)
+    return (text[0] + text[1:].replace(SPACE, f" {SPACE}")).split(" ")
+
+
+def hashed_runs(chars: np.ndarray, longest: int):
+    """Hashes of all runs of one character, then of two, and so on, by their first character."""
+    values = hashes = mixed(chars.astype(np.uint64) + np.uint64(1))
+    power = np.ones(1, np.uint64)
+    for size in range(1, longest + 1):
+        yield hashes
+        power = power * BASE
+        hashes = hashes[1:] + values[:-size] * power
+
+
 class Model:
     """Pieces of a model as sorted hashes, and the words and pairs of pieces seen so far."""
 
@@ -49,30 +69,36 @@ class Model:
         self.text = [self.processor.id_to_piece(i) for i in range(size)]
         normal = [i for i in range(size) if not (self.processor.is_control(i) or self.processor.is_unknown(i) or self.processor.is_byte(i))]
         self.bytes = {int(self.text[i][3:-1], 16): i for i in range(size) if self.processor.is_byte(i)}
+        self.ascii = np.array([self.bytes.get(b, UNKNOWN) for b in range(128)])
         byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
         self.raw = [byte_of.get(i, text.encode()) for i, text in enumerate(self.text)]
         self.rank = {self.text[i]: -self.processor.get_score(i) for i in normal}
         if any(rank % 1 for rank in self.rank.values()):
             raise ValueError("not a BPE model: its pieces have probabilities, not merge ranks")
-        hashes = np.array([self._hashes(np.array([[ord(c) for c in self.text[i]]]))[0][0, -1] for i in normal])
+        self.sizes = np.array([*map(len, self.text), 1])  # in characters; the last is for UNKNOWN
+        self.sizes[[*self.bytes.values()]] = 1
+        self.longest = int(self.sizes[normal].max())
+        starts = np.cumsum(self.sizes[normal]) - self.sizes[normal]
+        hashes = np.zeros(len(normal), np.uint64)
+        for size, runs in enumerate(hashed_runs(np.array([ord(c) for i in normal for c in self.text[i]]), self.longest), 1):
+            own = self.sizes[normal] == size
+            hashes[own] = runs[starts[own]]
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(normal)[order]
-        self.maybe = np.zeros(1 << 20, bool)  # by a hash's last bits: whether any piece ends in them
-        self.maybe[hashes & np.uint64(len(self.maybe) - 1)] = True
-        self.longest = max(len(self.text[i]) for i in normal)
-        self.fits: dict[int, bool] = {}
+        buckets = self._buckets(self.hashes)
+        self.maybe = np.zeros(1 << BUCKET_BITS, bool)  # by a hash's first bits: whether any piece has them
+        self.maybe[buckets] = True
+        self.first = np.searchsorted(buckets, np.arange(1 << BUCKET_BITS)).astype(np.int32)
+        self.fullest = int(np.bincount(buckets).max())
+        self.pairs = np.full(1 << SLOT_BITS, -1)  # a pair of pieces seen last, by a hash of it
+        self.fits = np.zeros(1 << SLOT_BITS, bool)  # whether its second piece can follow the first
         self.edged: dict[int, tuple] = {}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     @staticmethod
-    def _hashes(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all prefixes of the rows, and powers to cut substrings out of them."""
-        sums = np.zeros((len(chars), chars.shape[1] + 1), np.uint64)
-        values = mixed(chars.astype(np.uint64) + np.uint64(1))
-        for i in range(chars.shape[1]):
-            sums[:, i + 1] = sums[:, i] * BASE + values[:, i]
-        return sums, np.cumprod(np.concatenate(([np.uint64(1)], np.full(chars.shape[1], BASE))))
+    def _buckets(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
     def edges(self, piece: int) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
         """A piece's first parts and its last parts while it is merged, each with the rank that absorbs it."""
@@ -113,50 +139,73 @@ class Model:
 
     def fit(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether each piece can follow the one before it; unknown characters merge with nothing."""
-        pairs, at = np.unique(np.where((before < 0) | (after < 0), -1, before * len(self.text) + after), return_inverse=True)
-        for pair in pairs.tolist():
-            if pair not in self.fits:
-                self.fits[pair] = pair < 0 or self.stay_apart(*divmod(pair, len(self.text)))
-        return np.array([self.fits[pair] for pair in pairs.tolist()])[at]
+        pairs = before * len(self.text) + after
+        slots = (pairs.astype(np.uint64) * BASE >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        apart = (before < 0) | (after < 0)
+        new = np.flatnonzero((self.pairs[slots] != pairs) & ~apart)
+        out = self.fits[slots] | apart
+        if len(new):
+            some, first, at = np.unique(pairs[new], return_index=True, return_inverse=True)
+            fits = np.array([self.stay_apart(*divmod(pair, len(self.text))) for pair in some.tolist()])
+            out[new] = fits[at]
+            # Of pairs that share a slot the last one stays, with its own answer.
+            slots = slots[new[first]]
+            self.pairs[slots] = some
+            self.fits[slots] = fits[np.searchsorted(some, self.pairs[slots])]
+        return out
+
+    def endings(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per character the pieces that end there, shortest first, and their number; each starts with its own piece or ``UNKNOWN``."""
+        pieces, number = np.full((self.longest, len(chars)), UNKNOWN, np.int32), np.ones(len(chars), np.int8)
+        for size, wanted in enumerate(hashed_runs(chars, self.longest), 1):
+            buckets = self._buckets(wanted)
+            probed = np.flatnonzero(self.maybe[buckets])
+            at, wanted = self.first[buckets[probed]], wanted[probed]
+            for _ in range(self.fullest - 1):
+                at = np.minimum(at + (self.hashes[at] < wanted), len(self.hashes) - 1)
+            found = self.hashes[at] == wanted
+            ends = probed[found] + size - 1
+            if size == 1:
+                pieces[0, ends] = self.ids[at[found]]
+            else:
+                pieces[number[ends], ends] = self.ids[at[found]]
+                number[ends] += 1
+        return pieces, number
 
     def viterbi(self, words: list[str]) -> list[bytes]:
-        """Piece ids of words of one length, as 32-bit numbers."""
-        n = len(words[0])
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), n)
-        sums, powers = self._hashes(chars)
-        last, length = np.full((len(words), n + 1), NONE), np.zeros((len(words), n + 1), np.int64)
-        last[:, 0] = UNKNOWN
-        for end in range(1, n + 1):
-            left = np.arange(len(words))
-            for size in range(min(end, self.longest), 0, -1):  # the first that fits is the maximum
-                wanted = sums[left, end] - sums[left, end - size] * powers[size]
-                piece = np.full(len(left), UNKNOWN if size == 1 else NONE)
-                probed = np.flatnonzero(self.maybe[wanted & np.uint64(len(self.maybe) - 1)])
-                at = np.minimum(np.searchsorted(self.hashes, wanted[probed]), len(self.hashes) - 1)
-                found = self.hashes[at] == wanted[probed]
-                piece[probed[found]] = self.ids[at[found]]
-                some = np.flatnonzero((piece != NONE) & (last[left, end - size] != NONE))
-                if len(some):
-                    some = some[self.fit(last[left[some], end - size], piece[some])]
-                    last[left[some], end], length[left[some], end] = piece[some], size
-                    left = np.delete(left, some)
-                if not len(left):
-                    break
-        return self._traced(words, last, length)
-
-    def _traced(self, words: list[str], last: np.ndarray, length: np.ndarray) -> list[bytes]:
+        """Piece ids of words, which come longest first, as 32-bit numbers."""
+        lengths = np.array([len(word) for word in words])
+        chars = np.frombuffer((BORDER + BORDER.join(words)).encode("utf-32-le"), np.uint32)
+        borders = np.cumsum(lengths + 1) - lengths - 1
+        pieces, number = self.endings(chars)
+        last = np.full(len(chars), NONE)
+        last[borders] = UNKNOWN
+        for end in range(1, lengths[0] + 1):
+            left = borders[: np.searchsorted(-lengths, -end, side="right")] + end
+            rank = number[left] - 1
+            while len(left):  # the first that fits is the maximum
+                piece = pieces[rank, left].astype(np.int64)
+                before = last[left - self.sizes[piece]]
+                fits = (before != NONE) & self.fit(before, piece)
+                last[left[fits]] = piece[fits]
+                more = ~fits & (rank > 0)
+                left, rank = left[more], rank[more] - 1
+        return self._traced(words, chars, borders, borders + lengths, last)
+
+    def _traced(self, words: list[str], chars: np.ndarray, borders: np.ndarray, ends: np.ndarray, last: np.ndarray) -> list[bytes]:
         """Follow the back-pointers of all words at once, from their ends."""
-        n = len(words[0])
-        ids, filled, end = np.zeros((len(words), n), np.int32), np.zeros(len(words), np.int64), np.full(len(words), n)
-        left = np.arange(len(words))
-        while len(left):
-            filled[left] += 1
-            ids[left, n - filled[left]] = last[left, end[left]]
-            end[left] -= length[left, end[left]]
-            left = left[end[left] > 0]
-        out = [row[4 * (n - k) :] for row, k in zip(map(bytes, ids.view(np.uint8)), filled.tolist())]
-        for row in np.flatnonzero((ids == UNKNOWN).any(axis=1)).tolist():
-            out[row] = self._with_bytes(words[row], ids[row, n - filled[row] :].tolist())
+        used, start, at = np.zeros(len(last), bool), borders, ends
+        while len(at):
+            used[at] = True
+            at = at - self.sizes[last[at]]
+            start, at = start[at > start], at[at > start]
+        ids, until = last[used].astype(np.int32), np.cumsum(used)[ends]
+        single = np.flatnonzero((ids == UNKNOWN) & (chars[used] < 128))
+        ids[single] = self.ascii[chars[used][single]]
+        raw, cuts = ids.tobytes(), [0, *(4 * until).tolist()]
+        out = [raw[a:b] for a, b in pairwise(cuts)]
+        for row in np.unique(np.searchsorted(until, np.flatnonzero(ids == UNKNOWN), side="right")).tolist():
+            out[row] = self._with_bytes(words[row], ids[cuts[row] // 4 : cuts[row + 1] // 4].tolist())
         return out
 
     def _with_bytes(self, word: str, ids: list[int]) -> bytes:
@@ -165,28 +214,25 @@ class Model:
         for piece in ids:
             if piece == UNKNOWN:
                 out += [self.bytes[b] for b in word[at].encode()]
-                at += 1
             else:
                 out.append(piece)
-                at += len(self.text[piece])
+            at += self.sizes[piece]
         return np.array(out, np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text, as 32-bit numbers."""
-        words = [WORD.findall(self.processor.normalize(t)) if t else [] for t in texts]
+        words = [split_words(self.processor.normalize(t)) if t else [] for t in texts]
         if len(self.known) > RECENT:  # words in steady use are found again among the older ones
             self.known, self.older = {}, self.known
-        if len(self.fits) > 4 * RECENT:
-            self.fits.clear()
-        by_length = defaultdict(list)
-        for word in {w for own in words for w in own} - self.known.keys():
+        new = []
+        for word in set().union(*words).difference(self.known):
             if word in self.older:
                 self.known[word] = self.older[word]
             else:
-                by_length[len(word)].append(word)
-        for same in by_length.values():
-            for at in range(0, len(same), GROUP):
-                self.known.update(zip(same[at : at + GROUP], self.viterbi(same[at : at + GROUP])))
+                new.append(word)
+        new.sort(key=len, reverse=True)
+        for at in range(0, len(new), GROUP):
+            self.known.update(zip(new[at : at + GROUP], self.viterbi(new[at : at + GROUP])))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in words]
 
     def decode(self, ids) -> str:

@@ -58,3 +58,13 @@ def test_models_with_probabilities_are_refused(path, monkeypatch):
     monkeypatch.setattr(SentencePieceProcessor, "get_score", lambda self, i: -i / 7)
     with pytest.raises(ValueError, match="not a BPE model"):
         V.Model(open(path, "rb").read())
+
+
+def test_words_of_all_lengths_advance_together(path, monkeypatch):
+    # One pass per length took most of the time on texts with many different words.
+    own, steps = V.Model(open(path, "rb").read()), []
+    fit = own.fit
+    monkeypatch.setattr(own, "fit", lambda before, after: steps.append(len(before)) or fit(before, after))
+    words = ["ab" * (i % 20 + 1) + "cdefghijklmnopqrst"[i // 20] for i in range(300)]
+    own.encode([" ".join(words)])
+    assert len(steps) < 42 * own.longest and max(steps) == len(words)
