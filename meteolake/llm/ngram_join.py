@@ -39,6 +39,7 @@ from meteolake.sources.tables import read_table
 BITS = 1024
 SCAN_COST = 4  # reading a key's list, in units of writing a key
 TILE = 1500  # documents of a cluster that one task holds on each side
+SPARE_BITS = np.uint64(24)  # cut off keys, which travel in great numbers; two sets that share one by chance are told apart later
 SCAN = 1 << 20  # list entries read at a time
 
 SIGNATURES = "doc_id long, n long, set_a long, set_b long, keys array<long>, bits binary"
@@ -117,7 +118,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
             return doc_id, 0, doc_id, 0, [], b""
         a, b = mixed(own).sum(dtype=np.uint64), mixed(own + np.uint64(1)).sum(dtype=np.uint64)
         parity = np.bincount((mixed(own) % np.uint64(BITS)).astype(np.int64), minlength=BITS) % 2
-        return doc_id, len(own), a.astype(np.int64), b.astype(np.int64), set_keys(own, percent).astype(np.int64), np.packbits(parity).tobytes()
+        return doc_id, len(own), a.astype(np.int64), b.astype(np.int64), (set_keys(own, percent) >> SPARE_BITS).astype(np.int64), np.packbits(parity).tobytes()
 
     def run(batches):
         for batch in batches:
@@ -230,7 +231,10 @@ def link_classes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         found = work.stored(signatures(docs, size, percent), "signatures")
         same = ["n", "set_a", "set_b"]
         classes = found.groupBy(same).agg(F.min("doc_id").alias("first_id"))
-        one = found.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+        # The few copies are taken out, not the many others picked: a small table can be broadcast, so keys stay in place.
+        firsts = classes.select(F.col("first_id").alias("doc_id"))
+        copies = work.stored(found.select("doc_id").join(firsts, "doc_id", "left_anti").distinct(), "copies")
+        one = found.filter("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
         listed = one.select("doc_id", F.explode("keys").alias("key"))
         shared = listed.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).filter("holders > 1").drop("holders")
         lists = shared.join(one.select("doc_id", "n", "bits"), "doc_id").repartition("key").sortWithinPartitions("key")
@@ -254,6 +258,9 @@ def near_copy_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """
     known = numbered(docs.filter(F.col("doc_id").isNotNull()), "__doc")
     linked = link_classes(known.select(F.col("__doc").alias("doc_id"), "text"), 5, 80)
-    first = linked.filter("doc_id = component_id").select(F.col("doc_id").alias("__doc")).distinct()
-    kept = known.join(first, "__doc", "left_semi").dropDuplicates(["__doc"]).select(docs.columns)
-    return kept.union(docs.filter(F.col("doc_id").isNull()))
+    groups = linked.groupBy(F.col("doc_id").alias("__doc")).agg(F.count("*").alias("rows"), F.min("component_id").alias("first"))
+    # Most texts are neither copies nor repeated, and stay where they are.
+    others = stored(groups.filter("rows > 1 OR first < __doc"), "near-copies")
+    once = known.join(others, "__doc", "left_anti")
+    repeated = known.join(others.filter("first = __doc"), "__doc", "left_semi").dropDuplicates(["__doc"])
+    return once.union(repeated).select(docs.columns).union(docs.filter(F.col("doc_id").isNull()))

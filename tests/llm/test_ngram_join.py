@@ -75,3 +75,13 @@ def test_tiles_of_large_clusters_are_listed_after_the_join(spark, monkeypatch):
     clusters = spark.createDataFrame([(1, 0), (2, 0)], "node long, component long")
     plan = N._linked_clusters(docs, clusters, 3, 90, None)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Join ")
+
+
+def test_stage_moves_no_text_that_has_no_copy(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "A b c"), (3, "d e f"), (3, "d e f")], "doc_id long, text string")
+    out = N.near_copy_stage(spark, docs, "")
+    plan = out._jdf.queryExecution().executedPlan().toString().splitlines()
+    joins = [i for i, line in enumerate(plan) if "LeftAnti" in line]
+    until = next(i for i, line in enumerate(plan) if "LeftSemi" in line)
+    assert joins and not any("Exchange hashpartitioning" in line for line in plan[: joins[0] + 3])
+    assert joins[0] < until and sorted(map(tuple, out.collect())) == [(1, "a b c"), (3, "d e f")]
