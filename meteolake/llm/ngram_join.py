@@ -9,7 +9,8 @@ the threshold differ in few shingles, which gives them a key in common:
 
 The boundary is the largest size for which listing subsets costs less than scanning
 lists. A bitmap of shingle parities bounds the difference of two sets from below and
-rules out nearly all other pairs on a list. What is left falls into small clusters,
+rules out nearly all other pairs on a list; it is wider for larger sets, whose
+difference would fill a narrow one. What is left falls into small clusters,
 in which inverted lists over single shingles count every intersection exactly.
 
 Lists and clusters yield a spanning forest, never all their pairs. Clusters of any
@@ -36,9 +37,11 @@ from meteolake.llm.storage import Workspace, stored
 from meteolake.llm.words import mixed, shingle_hashes, word_hashes
 from meteolake.sources.tables import read_table
 
-BITS = 1024
+BITS = 1024  # of the narrowest bitmap
+WIDEST = 8192  # a bitmap goes to every key that its set shares
 SCAN_COST = 4  # reading a key's list, in units of writing a key
 TILE = 1500  # documents of a cluster that one task holds on each side
+TILE_BYTES = 8 << 20  # about as much text of them
 SPARE_BITS = np.uint64(24)  # cut off keys, which travel in great numbers; two sets that share one by chance are told apart later
 SCAN = 1 << 20  # list entries read at a time
 
@@ -110,6 +113,14 @@ def set_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
+def bitmap_width(n: int, percent: int) -> int:
+    """Bits for a set of size ``n``: four times what linked sets can differ in, while unrelated ones differ in half of all bits."""
+    width = BITS
+    while width < min(4 * differences(2 * n, percent), WIDEST):
+        width *= 2
+    return width
+
+
 def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document its set's size and fingerprint, keys and parity bitmap."""
     def one(doc_id, text):
@@ -117,7 +128,8 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
         if not len(own):
             return doc_id, 0, doc_id, 0, [], b""
         a, b = mixed(own).sum(dtype=np.uint64), mixed(own + np.uint64(1)).sum(dtype=np.uint64)
-        parity = np.bincount((mixed(own) % np.uint64(BITS)).astype(np.int64), minlength=BITS) % 2
+        width = bitmap_width(len(own), percent)
+        parity = np.bincount((mixed(own) % np.uint64(width)).astype(np.int64), minlength=width) % 2
         return doc_id, len(own), a.astype(np.int64), b.astype(np.int64), (set_keys(own, percent) >> SPARE_BITS).astype(np.int64), np.packbits(parity).tobytes()
 
     def run(batches):
@@ -143,6 +155,15 @@ def _forest(n: int, a: np.ndarray, b: np.ndarray, parent: list[int]) -> None:
         parent[x] = root(x)
 
 
+def _folded(bits: pd.Series, size: int) -> np.ndarray:
+    """Bitmaps at a common size in bytes: the parts of a wider one, added up, are the narrower one."""
+    out, sizes = np.empty((len(bits), size // 8), np.uint64), bits.map(len).to_numpy()
+    for own in np.unique(sizes):
+        parts = np.frombuffer(b"".join(bits[sizes == own]), np.uint64).reshape(-1, own // size, size // 8)
+        out[sizes == own] = np.bitwise_xor.reduce(parts, axis=1)
+    return out
+
+
 def _screen(percent: int):
     """Per key list, a spanning forest of the pairs that the bitmaps don't rule out."""
     def near(bits, n, i, j):
@@ -150,9 +171,14 @@ def _screen(percent: int):
         return apart * (100 + percent) <= (n[i] + n[j]) * (100 - percent)
 
     def lists(rows):
+        sizes = rows.bits.map(len).groupby(rows.key.to_numpy()).transform("min")
+        found = np.unique(np.concatenate([forests(part, size) for size, part in rows.groupby(sizes.to_numpy())]), axis=0)
+        return pd.DataFrame(found[found[:, 0] != found[:, 1]], columns=["a", "b"])
+
+    def forests(rows, size):
         rows = rows.sort_values(["key", "doc_id"])
         doc, n = rows.doc_id.to_numpy(), rows.n.to_numpy()
-        bits = np.frombuffer(b"".join(rows.bits), np.uint64).reshape(len(rows), -1)
+        bits = _folded(rows.bits, size)
         borders = np.concatenate(([0], np.flatnonzero(np.diff(rows.key.to_numpy())) + 1, [len(rows)]))
         sizes = np.diff(borders)
         pairs = borders[:-1][sizes == 2]
@@ -167,8 +193,7 @@ def _screen(percent: int):
                 _forest(0, np.full(len(close), i - low), close, parent)
             _forest(len(parent), np.empty(0), np.empty(0), parent)
             found.append(np.stack([doc[low:high], doc[low + np.array(parent)]], axis=1))
-        found = np.unique(np.concatenate(found), axis=0)
-        return pd.DataFrame(found[found[:, 0] != found[:, 1]], columns=["a", "b"])
+        return np.concatenate(found)
 
     def run(batches):
         held = None
@@ -214,9 +239,11 @@ def _exact(size: int, percent: int):
 
 def _linked_clusters(docs: DataFrame, clusters: DataFrame, size: int, percent: int, work: Workspace) -> DataFrame:
     """Components of the exact links inside clusters of screened documents; large clusters are compared by pairs of tiles."""
-    roots = clusters.groupBy("component").agg((F.count("*") + 1).alias("members"))
-    members = clusters.join(roots, "component").union(roots.select("component", F.col("component").alias("node"), "members"))
-    tiles = F.floor((F.col("members") - 1) / TILE).cast("int")  # the last tile's number
+    members = clusters.select("component", "node").union(clusters.select("component", F.col("component").alias("node")).distinct())
+    lengths = docs.select(F.col("doc_id").alias("node"), F.octet_length("text").cast("long").alias("bytes"))
+    totals = members.join(lengths, "node").groupBy("component").agg(F.count("*").alias("members"), F.sum("bytes").alias("bytes"))
+    members = members.join(totals, "component")
+    tiles = F.greatest(F.floor((F.col("members") - 1) / TILE), F.floor(F.col("bytes") / TILE_BYTES)).cast("int")  # the last tile's number
     own = F.pmod(F.xxhash64("doc_id"), tiles + 1).cast("int")
     pair = F.transform(F.sequence(F.lit(0), tiles), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
     # Pairs are listed after the join: a large cluster has many for each document, and the join may broadcast this side.

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pandas as pd
 import pytest
 
 from meteolake.llm import ngram_join as N
@@ -85,3 +86,21 @@ def test_stage_moves_no_text_that_has_no_copy(spark):
     until = next(i for i, line in enumerate(plan) if "LeftSemi" in line)
     assert joins and not any("Exchange hashpartitioning" in line for line in plan[: joins[0] + 3])
     assert joins[0] < until and sorted(map(tuple, out.collect())) == [(1, "a b c"), (3, "d e f")]
+
+
+def test_long_unrelated_texts_on_one_list_are_ruled_out(spark):
+    pick = random.Random(5)
+    one, two, three = ([f"w{pick.randrange(10**6)}" for _ in range(n)] for n in (4000, 4400, 9000))
+    docs = [(i + 1, " ".join(words)) for i, words in enumerate((one, two, three, one[:-50]))]
+    rows = N.signatures(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80).select("doc_id", "n", "bits").toPandas()
+    assert pd.concat(N._screen(80)([rows.assign(key=7)])).values.tolist() == [[4, 1]]
+
+
+def test_tiles_of_a_cluster_hold_a_bounded_amount_of_text(spark, monkeypatch):
+    monkeypatch.setattr(N, "connected_components", lambda edges, work: edges)
+    monkeypatch.setattr(N, "TILE_BYTES", 2000)
+    monkeypatch.setattr(N, "_exact", lambda size, percent: lambda rows: pd.DataFrame({"a": [rows.text.map(len).sum()], "b": [len(rows)]}))
+    docs = spark.createDataFrame([(i, "a b c d " * 50) for i in range(60)], "doc_id long, text string")
+    clusters = spark.createDataFrame([(i, 0) for i in range(1, 60)], "node long, component long")
+    most = [r.a for r in N._linked_clusters(docs, clusters, 3, 90, None).collect()]
+    assert len(most) > 1 and max(most) < 60 * 400 / 2
