@@ -49,13 +49,16 @@ READINGS_FOLDER = "readings"
 READINGS_STORE = READINGS_TABLE + ", batch string"
 
 
-def _batch_label(new_files: DataFrame) -> str:
-    """A label fixed by the batch's set of files, so a rerun of the batch reuses it."""
+BROADCAST_FILES = 4_000_000  # ids of new files that every executor may hold, about 200 MB
+
+
+def _batch_label(new_files: DataFrame) -> tuple[str, int]:
+    """A label fixed by the batch's set of files, so a rerun of the batch reuses it, and their number."""
     row = new_files.agg(
         F.count(F.lit(1)).alias("n"), F.min("file_id").alias("lo"),
         F.sum(F.xxhash64("file_id").cast("decimal(38,0)")).alias("h"),
     ).first()
-    return f"{row['lo']}-{row['n']}-{abs(int(row['h'])) % (1 << 63):x}"
+    return f"{row['lo']}-{row['n']}-{abs(int(row['h'])) % (1 << 63):x}", row["n"]
 
 
 def _new_lines(spark: SparkSession, store: str, batch_files: DataFrame, lines: DataFrame):
@@ -71,15 +74,15 @@ def _new_lines(spark: SparkSession, store: str, batch_files: DataFrame, lines: D
     )
     if new_files.isEmpty():
         return None, None
-    batch = _batch_label(new_files)
-    fresh_lines = lines.join(new_files, "file_id", "left_semi")
+    batch, n = _batch_label(new_files)
+    # Spark doesn't know how small the checkpointed ids are, and would shuffle every line's text to them.
+    fresh_lines = lines.join(F.broadcast(new_files) if n <= BROADCAST_FILES else new_files, "file_id", "left_semi")
     parsed = R.since(R.complete(R.coerce_readings(R.classify_lines(fresh_lines))), START)
-    # Lines already lie together by file after the join, so dropping repeated ones moves nothing.
-    fresh = R.reading_columns(parsed).dropDuplicates(["file_id", "line_id"])
+    # Readings move once, to their date's folder; repeated lines meet there too.
+    dated = R.reading_columns(parsed).withColumn("date", F.to_date("datetime")).repartition("date")
+    fresh = dated.dropDuplicates(["date", "file_id", "line_id"]).withColumn("batch", F.lit(batch))
     readings_path = os.path.join(store, READINGS_FOLDER)
-    sinks.overwrite_partitions(
-        fresh.withColumn("date", F.to_date("datetime")).withColumn("batch", F.lit(batch)), readings_path, ("date", "batch"),
-    )
+    sinks.overwrite_partitions(fresh, readings_path, ("date", "batch"), placed=True)
     stored = spark.read.schema(READINGS_STORE).parquet(readings_path)
     own = F.col("batch") == batch
     touched = _on_dates(stored, stored.where(own))

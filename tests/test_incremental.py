@@ -80,3 +80,19 @@ def test_own_readings_of_a_batch_are_summed_up_before_any_shuffle(spark, scratch
     at = next(line.index(":") for line in plan if line.strip().startswith(":"))
     own = [line for line in plan if line[at : at + 1] == ":"]  # the union's first side
     assert any("Scan" in line for line in own) and not any("Exchange" in line for line in own)
+
+
+def test_lines_of_new_files_move_once(spark, scratch, monkeypatch):
+    plans = []
+    write = INC.sinks.overwrite_partitions
+
+    def kept(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **options)
+
+    monkeypatch.setattr(INC.sinks, "overwrite_partitions", kept)
+    lines = lines_df(spark, hour_lines([10, 20, 30], [1, 2, 3]))
+    repeated = lines.union(lines)
+    _, readings = INC._new_lines(spark, scratch, lines.select("file_id"), repeated)
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    assert readings.count() == 3
